@@ -36,8 +36,8 @@ def retailer_from_url(url: Column) -> Column:
     return (
         F.when(url_host(url).isNull(), F.lit(None).cast("string"))
         .when(hit == 0, F.lit(UNKNOWN_RETAILER))
-        .when(hit == 1, F.element_at(labels, -1))
-        .otherwise(F.element_at(labels, (hit - 1).cast("int")))
+        .when(hit == 1, F.try_element_at(labels, F.lit(-1)))
+        .otherwise(F.try_element_at(labels, (hit - 1).cast("int")))
     )
 
 

@@ -178,7 +178,7 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
         utc_instant(parse_day_first_stamp(F.col("last_updated_raw"))).alias("t"),
     )
     known = with_list(stored.unionByName(fetched), runs)
-    first_run = F.element_at(F.filter("runs", lambda r: r >= F.col("known_at")), 1)
+    first_run = F.try_element_at(F.filter("runs", lambda r: r >= F.col("known_at")), F.lit(1))
     per_run = (
         known.withColumn("run_ts", first_run)
         .where(F.col("run_ts").isNotNull())

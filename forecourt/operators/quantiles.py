@@ -26,7 +26,7 @@ def _kth(k, below, eq_lo, mid, eq_hi, lo, hi):
     return (
         F.when(r < 1, F.lit(None))
         .when(r <= eq_lo, lo)
-        .when(r <= eq_lo + n_mid, F.element_at(mid, (r - eq_lo).cast("int")))
+        .when(r <= eq_lo + n_mid, F.try_element_at(mid, (r - eq_lo).cast("int")))
         .when(r <= eq_lo + n_mid + eq_hi, hi)
     )
 

@@ -168,7 +168,7 @@ def run_rerun_raw_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     except price_table.StoppedBeforeMark:
         pass
     price_table.raw_to_prices(spark, raw, table, state, latest)
-    return price_table.read_price_table(spark, table)
+    return price_table.read_price_table(spark, table).select(*PRICE_COLUMNS)
 
 
 def run_reprocess_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def run_reprocess_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _raw(spark, data_dir), f"{ws}/prices", f"{ws}/state",
         [date(2026, 10, 25), date(2026, 11, 1)], token="backfill",
     )
-    return price_table.read_price_table(spark, f"{ws}/prices")
+    return price_table.read_price_table(spark, f"{ws}/prices").select(*PRICE_COLUMNS)
 
 
 def run_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
