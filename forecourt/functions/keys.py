@@ -14,7 +14,7 @@ UNKNOWN_RETAILER = "unknown_retailer"
 
 # A raw object key: retailer, the infix, a yyyy-MM-ddTHH:mm:ss stamp, `.json`.
 SNAPSHOT_KEY_PATTERN = (
-    r"^(.*?)" + KEY_INFIX + r"([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.json$"
+    r"^(.*?)" + KEY_INFIX + r"([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.json\z"
 )
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import normalize_brand, postcode_area
-from forecourt.operators.station_days import STATION_DAY_KEY, fuel_values
+from forecourt.operators.station_days import (
+    BRAND_SQL,
+    PRICED_COLUMNS_SQL,
+    PRICED_ROWS_SQL,
+    STATION_DAY_KEY,
+    STATION_DAY_VALUES_SQL,
+    STATION_DAYS_SQL,
+    fuel_values,
+)
 
 DAY_FUEL = ("last_updated_date", "fuel")
 PLAUSIBLE_LOW = 50.0
@@ -236,3 +244,125 @@ def duplicate_station_rows(priced: DataFrame, columns) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+# Reference SQL (DuckDB) of the reports, used by the tests.
+
+DAILY_BRAND_UNLEADED_SQL = PRICED_ROWS_SQL + """
+SELECT last_updated_date, brand, count(*) AS n_stations,
+       min(price_E10) AS min_e10, max(price_E10) AS max_e10,
+       CAST(sum(CAST(round(price_E10 * 10) AS BIGINT)) AS DOUBLE)
+         / nullif(10 * count(price_E10), 0) AS avg_e10
+FROM priced GROUP BY last_updated_date, brand"""
+
+DAILY_FUEL_STATS_SQL = STATION_DAY_VALUES_SQL + """
+SELECT last_updated_date, fuel, count(*) AS n, min(price) AS min_price, max(price) AS max_price,
+       avg(price) AS mean_price, median(price) AS median_price
+FROM sdv GROUP BY last_updated_date, fuel"""
+
+BRAND_FUEL_ROLLUP_SQL = STATION_DAY_VALUES_SQL + """
+SELECT fuel, brand, 'brand' AS level, count(*) AS n, avg(price) AS mean_price
+FROM sdv GROUP BY fuel, brand
+UNION ALL
+SELECT fuel, NULL AS brand, 'fuel' AS level, count(*) AS n, avg(price) AS mean_price
+FROM sdv GROUP BY fuel"""
+
+RETAILER_DAILY_SUMMARY_SQL = STATION_DAYS_SQL + """,
+counts AS (
+  SELECT retailer, last_updated_date, count(DISTINCT path) AS n_snapshots,
+         count(DISTINCT site_id) AS n_stations
+  FROM priced GROUP BY retailer, last_updated_date
+),
+means AS (
+  SELECT retailer, last_updated_date, avg(price_E10) AS mean_e10, avg(price_B7) AS mean_b7
+  FROM station_days GROUP BY retailer, last_updated_date
+)
+SELECT c.retailer, c.last_updated_date, n_snapshots, n_stations, mean_e10, mean_b7
+FROM counts c LEFT JOIN means m
+  ON c.retailer = m.retailer AND c.last_updated_date = m.last_updated_date"""
+
+CHEAPEST_PER_POSTCODE_AREA_SQL = STATION_DAY_VALUES_SQL + """,
+v AS (
+  SELECT *, regexp_extract(upper(trim(postcode, ' ')), '^([A-Z]+)', 1) AS area
+  FROM sdv WHERE price BETWEEN 50 AND 400
+),
+ranked AS (
+  SELECT *, min(price) OVER (PARTITION BY last_updated_date, fuel, area) AS low
+  FROM v WHERE area <> ''
+)
+SELECT last_updated_date, fuel, area, retailer, site_id, price FROM ranked WHERE price = low"""
+
+TOP_CHEAPEST_STATIONS_SQL = STATION_DAY_VALUES_SQL + """,
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY last_updated_date, fuel ORDER BY price) AS INTEGER) AS rank
+  FROM sdv WHERE price BETWEEN 50 AND 400
+)
+SELECT last_updated_date, fuel, retailer, site_id, rank, price FROM ranked WHERE rank <= 10"""
+
+FUEL_SPREAD_PER_STATION_SQL = STATION_DAYS_SQL + """
+SELECT retailer, site_id, last_updated_date,
+       price_E5 - price_E10 AS e5_minus_e10, price_SDV - price_B7 AS sdv_minus_b7
+FROM station_days
+WHERE (price_E5 IS NOT NULL AND price_E10 IS NOT NULL)
+   OR (price_SDV IS NOT NULL AND price_B7 IS NOT NULL)"""
+
+RETAILER_PRICE_INDEX_SQL = STATION_DAY_VALUES_SQL + """,
+v AS (SELECT * FROM sdv WHERE price BETWEEN 50 AND 400),
+nat AS (SELECT last_updated_date, fuel, median(price) AS national FROM v GROUP BY 1, 2),
+own AS (
+  SELECT retailer, last_updated_date, fuel, count(*) AS n_stations, median(price) AS own
+  FROM v GROUP BY 1, 2, 3
+)
+SELECT o.retailer, o.last_updated_date, o.fuel, o.n_stations, 100 * o.own / n.national AS price_index
+FROM own o JOIN nat n ON o.last_updated_date = n.last_updated_date AND o.fuel = n.fuel"""
+
+BRAND_NORMALIZATION_AUDIT_SQL = PRICED_ROWS_SQL + """
+SELECT brand_raw, """ + BRAND_SQL.format(x="brand_raw") + """ AS brand_clean,
+       count(*) AS n_rows,
+       count(DISTINCT CASE WHEN site_id IS NOT NULL THEN retailer || chr(1) || site_id END) AS n_stations
+FROM priced GROUP BY brand_raw"""
+
+REGIONAL_GRID_PRICES_SQL = STATION_DAYS_SQL + """
+SELECT last_updated_date, floor(latitude / 0.5) * 0.5 AS cell_lat,
+       floor(longitude / 0.5) * 0.5 AS cell_lon,
+       count(*) AS n_stations, avg(price_E10) AS mean_e10
+FROM station_days
+WHERE latitude BETWEEN 49 AND 61 AND longitude BETWEEN -9 AND 3
+  AND price_E10 BETWEEN 50 AND 400
+GROUP BY 1, 2, 3"""
+
+PARTITION_ROW_COUNTS_SQL = PRICED_ROWS_SQL + """
+SELECT last_updated_date, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN site_id IS NOT NULL THEN retailer || chr(1) || site_id END) AS n_stations,
+       count(DISTINCT path) AS n_snapshots
+FROM priced GROUP BY last_updated_date"""
+
+PRICE_ANOMALIES_SQL = STATION_DAY_VALUES_SQL + """,
+v AS (SELECT * FROM sdv WHERE price BETWEEN 50 AND 400 AND fuel IN ('E10', 'B7')),
+med AS (SELECT last_updated_date, fuel, median(price) AS med FROM v GROUP BY 1, 2),
+dev AS (
+  SELECT v.*, med.med, abs(v.price - med.med) AS dev
+  FROM v JOIN med USING (last_updated_date, fuel)
+),
+mad AS (SELECT last_updated_date, fuel, median(dev) AS mad FROM dev GROUP BY 1, 2)
+SELECT retailer, site_id, last_updated_date, fuel, price, med, mad, (price - med) / mad AS score
+FROM dev JOIN mad USING (last_updated_date, fuel)
+WHERE mad > 0 AND dev > 4 * mad"""
+
+PRICE_UNIT_OUTLIERS_SQL = PRICED_ROWS_SQL + """,
+v AS (
+  SELECT path, retailer, site_id, 'B7' AS fuel, price_B7 AS price FROM priced
+  UNION ALL SELECT path, retailer, site_id, 'E10', price_E10 FROM priced
+  UNION ALL SELECT path, retailer, site_id, 'E5', price_E5 FROM priced
+  UNION ALL SELECT path, retailer, site_id, 'SDV', price_SDV FROM priced
+)
+SELECT path, retailer, site_id, fuel, price,
+       CASE WHEN price = 0 THEN 'zero' WHEN price BETWEEN 0.5 AND 4 THEN 'pounds'
+            WHEN price > 400 THEN 'too_high' ELSE 'other' END AS issue
+FROM v WHERE price IS NOT NULL AND NOT (price BETWEEN 50 AND 400)"""
+
+DUPLICATE_STATION_ROWS_SQL = PRICED_ROWS_SQL + """
+SELECT path, site_id, count(*) AS copies,
+       count(DISTINCT (""" + PRICED_COLUMNS_SQL + """)) = 1 AS identical
+FROM priced WHERE site_id IS NOT NULL
+GROUP BY path, site_id HAVING count(*) > 1"""

@@ -1,10 +1,29 @@
-"""Reference SQL (DuckDB dialect) for reports whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) per job or report, gathered from the modules.
 
-Each statement reads the input tables as views named after them and computes
-the same result as the Spark job of the same name; the test suite compares
-the two on the sample data sets.
+Each statement reads the input tables as views named after them and states
+the result of the Spark job of the same name; the tests compare the two on
+the sample data sets.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from forecourt.operators import reports, station_days
+
+ORACLE_SQL: dict[str, str] = {
+    "prices_with_retailer": station_days.PRICES_WITH_RETAILER_SQL,
+    "station_day_prices": station_days.STATION_DAY_PRICES_SQL,
+    "daily_brand_unleaded": reports.DAILY_BRAND_UNLEADED_SQL,
+    "daily_fuel_stats": reports.DAILY_FUEL_STATS_SQL,
+    "brand_fuel_rollup": reports.BRAND_FUEL_ROLLUP_SQL,
+    "retailer_daily_summary": reports.RETAILER_DAILY_SUMMARY_SQL,
+    "cheapest_per_postcode_area": reports.CHEAPEST_PER_POSTCODE_AREA_SQL,
+    "top_cheapest_stations": reports.TOP_CHEAPEST_STATIONS_SQL,
+    "fuel_spread_per_station": reports.FUEL_SPREAD_PER_STATION_SQL,
+    "retailer_price_index": reports.RETAILER_PRICE_INDEX_SQL,
+    "brand_normalization_audit": reports.BRAND_NORMALIZATION_AUDIT_SQL,
+    "regional_grid_prices": reports.REGIONAL_GRID_PRICES_SQL,
+    "partition_row_counts": reports.PARTITION_ROW_COUNTS_SQL,
+    "price_anomalies": reports.PRICE_ANOMALIES_SQL,
+    "price_unit_outliers": reports.PRICE_UNIT_OUTLIERS_SQL,
+    "duplicate_station_rows": reports.DUPLICATE_STATION_ROWS_SQL,
+}
