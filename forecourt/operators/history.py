@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.station_days import STATION_KEY, fuel_values
+from forecourt.operators.station_days import (
+    PRICED_ROWS_SQL,
+    STATION_DAY_VALUES_SQL,
+    STATION_KEY,
+    fuel_values,
+)
 
 SERIES_KEY = ("retailer", "site_id", "fuel")
 TRACKED = ("brand", "address", "postcode", "latitude", "longitude")
@@ -217,3 +222,152 @@ def synchronized_price_moves(changes: DataFrame, station_days: DataFrame) -> Dat
         "n_stations_changed",
         (F.col("n_stations_changed") / F.col("n_base")).alias("share"),
     )
+
+
+# Reference SQL (DuckDB) of the histories, used by the tests.
+
+PRICE_SERIES_SQL = PRICED_ROWS_SQL + """,
+pv AS (
+  SELECT retailer, site_id, last_updated, 'B7' AS fuel, price_B7 AS price FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'E10', price_E10 FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'E5', price_E5 FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'SDV', price_SDV FROM priced
+),
+series AS (
+  SELECT retailer, site_id, fuel, last_updated, max(price) AS price
+  FROM pv WHERE site_id IS NOT NULL AND price IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+),
+ordered AS (
+  SELECT *, lag(price) OVER (PARTITION BY retailer, site_id, fuel ORDER BY last_updated) AS prev_price
+  FROM series
+)"""
+
+PRICE_CHANGES_SQL = PRICE_SERIES_SQL + """
+SELECT retailer, site_id, fuel, last_updated AS changed_at, prev_price AS old_price,
+       price AS new_price, price - prev_price AS delta
+FROM ordered WHERE prev_price IS NOT NULL AND prev_price <> price"""
+
+PRICE_SPELLS_CTE_SQL = PRICE_SERIES_SQL + """,
+marked AS (
+  SELECT *, sum(CASE WHEN prev_price IS NULL OR prev_price <> price THEN 1 ELSE 0 END)
+    OVER (PARTITION BY retailer, site_id, fuel ORDER BY last_updated
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM ordered
+),
+spells AS (
+  SELECT retailer, site_id, fuel, min(last_updated) AS first_seen, max(last_updated) AS last_seen,
+         min(price) AS price, count(*) AS n_snapshots
+  FROM marked GROUP BY retailer, site_id, fuel, spell
+)"""
+
+PRICE_SPELLS_SQL = PRICE_SPELLS_CTE_SQL + "\nSELECT * FROM spells"
+
+STALE_PRICES_SQL = PRICE_SPELLS_CTE_SQL + """,
+last_spell AS (
+  SELECT *, row_number() OVER (PARTITION BY retailer, site_id, fuel ORDER BY first_seen DESC) AS rn
+  FROM spells
+)
+SELECT retailer, site_id, fuel, price, first_seen AS since,
+       CAST(CAST(substr(last_seen, 1, 10) AS DATE) - CAST(substr(first_seen, 1, 10) AS DATE) AS INTEGER)
+         AS days_unchanged
+FROM last_spell
+WHERE rn = 1
+  AND CAST(substr(last_seen, 1, 10) AS DATE) - CAST(substr(first_seen, 1, 10) AS DATE) >= 14"""
+
+ROLLING_7DAY_PRICE_SQL = STATION_DAY_VALUES_SQL + """
+SELECT a.retailer, a.site_id, a.fuel, a.last_updated_date, avg(b.price) AS avg_7d,
+       CAST(count(b.price) AS INTEGER) AS n_days
+FROM sdv a JOIN sdv b
+  ON a.retailer = b.retailer AND a.site_id = b.site_id AND a.fuel = b.fuel
+ AND b.last_updated_date BETWEEN a.last_updated_date - 6 AND a.last_updated_date
+GROUP BY a.retailer, a.site_id, a.fuel, a.last_updated_date"""
+
+STATION_FIRST_LAST_SEEN_SQL = PRICED_ROWS_SQL + """
+SELECT retailer, site_id, min(last_updated) AS first_seen, max(last_updated) AS last_seen,
+       count(DISTINCT path) AS n_snapshots, count(DISTINCT last_updated_date) AS n_days
+FROM priced WHERE site_id IS NOT NULL GROUP BY retailer, site_id"""
+
+STATION_DROPOUTS_SQL = PRICED_ROWS_SQL + """,
+snaps AS (
+  SELECT DISTINCT retailer, path, last_updated FROM priced
+),
+prev AS (
+  SELECT *, lag(path) OVER (PARTITION BY retailer ORDER BY last_updated, path) AS previous_path
+  FROM snaps
+),
+present AS (SELECT DISTINCT path, site_id FROM priced WHERE site_id IS NOT NULL)
+SELECT p.path, s.site_id, p.retailer, p.last_updated, p.previous_path
+FROM prev p JOIN present s ON s.path = p.previous_path
+WHERE NOT EXISTS (SELECT 1 FROM present c WHERE c.path = p.path AND c.site_id = s.site_id)"""
+
+PRICE_VOLATILITY_SQL = STATION_DAY_VALUES_SQL + """
+SELECT retailer, site_id, fuel, count(*) AS n_days, avg(price) AS mean_price,
+       stddev_pop(price) AS stddev_price, min(price) AS min_price, max(price) AS max_price
+FROM sdv WHERE price BETWEEN 50 AND 400
+GROUP BY retailer, site_id, fuel HAVING count(*) >= 2"""
+
+SYNCHRONIZED_PRICE_MOVES_SQL = STATION_DAY_VALUES_SQL + """,
+pv AS (
+  SELECT retailer, site_id, last_updated, 'B7' AS fuel, price_B7 AS price FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'E10', price_E10 FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'E5', price_E5 FROM priced
+  UNION ALL SELECT retailer, site_id, last_updated, 'SDV', price_SDV FROM priced
+),
+series AS (
+  SELECT retailer, site_id, fuel, last_updated, max(price) AS price
+  FROM pv WHERE site_id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+ordered AS (
+  SELECT *, lag(price) OVER (PARTITION BY retailer, site_id, fuel ORDER BY last_updated) AS prev_price
+  FROM series
+),
+changes AS (
+  SELECT retailer, site_id, fuel, CAST(substr(last_updated, 1, 10) AS DATE) AS change_date,
+         price - prev_price AS delta
+  FROM ordered WHERE prev_price IS NOT NULL AND prev_price <> price
+),
+counts AS (
+  SELECT retailer, change_date, fuel,
+         sum(CASE WHEN delta > 0 THEN 1 ELSE 0 END) AS n_up,
+         sum(CASE WHEN delta < 0 THEN 1 ELSE 0 END) AS n_down,
+         count(DISTINCT site_id) AS n_stations_changed
+  FROM changes GROUP BY 1, 2, 3
+),
+base AS (
+  SELECT retailer, last_updated_date AS change_date, fuel, count(DISTINCT site_id) AS n_base
+  FROM sdv GROUP BY 1, 2, 3
+)
+SELECT c.retailer, c.change_date, c.fuel, CAST(n_up AS BIGINT) AS n_up, CAST(n_down AS BIGINT) AS n_down,
+       n_stations_changed, n_stations_changed / n_base AS share
+FROM counts c LEFT JOIN base b
+  ON c.retailer = b.retailer AND c.change_date = b.change_date AND c.fuel = b.fuel"""
+
+STATION_ATTRIBUTE_HISTORY_SQL = PRICED_ROWS_SQL + """,
+entries AS (
+  SELECT DISTINCT retailer, site_id, last_updated, path, brand, address, postcode, latitude, longitude
+  FROM priced WHERE site_id IS NOT NULL
+),
+lagged AS (
+  SELECT *,
+    lag(last_updated) OVER w AS prev_lu,
+    lag(brand) OVER w AS p_brand, lag(address) OVER w AS p_address, lag(postcode) OVER w AS p_postcode,
+    lag(latitude) OVER w AS p_latitude, lag(longitude) OVER w AS p_longitude
+  FROM entries
+  WINDOW w AS (PARTITION BY retailer, site_id
+               ORDER BY last_updated, path, brand, address, postcode, latitude, longitude)
+),
+starts AS (
+  SELECT * FROM lagged
+  WHERE prev_lu IS NULL
+     OR brand IS DISTINCT FROM p_brand OR address IS DISTINCT FROM p_address
+     OR postcode IS DISTINCT FROM p_postcode OR latitude IS DISTINCT FROM p_latitude
+     OR longitude IS DISTINCT FROM p_longitude
+)
+SELECT retailer, site_id, last_updated AS valid_from,
+       lead(last_updated) OVER w2 AS valid_to,
+       lead(last_updated) OVER w2 IS NULL AS is_current,
+       brand, address, postcode, latitude, longitude
+FROM starts
+WINDOW w2 AS (PARTITION BY retailer, site_id
+              ORDER BY last_updated, path, brand, address, postcode, latitude, longitude)"""

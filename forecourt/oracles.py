@@ -7,9 +7,18 @@ the sample data sets.
 
 from __future__ import annotations
 
-from forecourt.operators import reports, station_days
+from forecourt.operators import history, reports, station_days
 
 ORACLE_SQL: dict[str, str] = {
+    "price_changes": history.PRICE_CHANGES_SQL,
+    "price_spells": history.PRICE_SPELLS_SQL,
+    "stale_prices": history.STALE_PRICES_SQL,
+    "rolling_7day_price": history.ROLLING_7DAY_PRICE_SQL,
+    "station_first_last_seen": history.STATION_FIRST_LAST_SEEN_SQL,
+    "station_dropouts": history.STATION_DROPOUTS_SQL,
+    "price_volatility": history.PRICE_VOLATILITY_SQL,
+    "synchronized_price_moves": history.SYNCHRONIZED_PRICE_MOVES_SQL,
+    "station_attribute_history": history.STATION_ATTRIBUTE_HISTORY_SQL,
     "prices_with_retailer": station_days.PRICES_WITH_RETAILER_SQL,
     "station_day_prices": station_days.STATION_DAY_PRICES_SQL,
     "daily_brand_unleaded": reports.DAILY_BRAND_UNLEADED_SQL,
