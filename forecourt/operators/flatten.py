@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 from forecourt.functions.keys import retailer_from_path
 from forecourt.functions.text import lenient_double, normalize_brand
 from forecourt.functions.timeparse import parse_iso_stamp, stamp_date, stamp_time
+from forecourt.operators.raw_zone_sql import (
+    BRAND_SQL,
+    NUMBER_SQL,
+    PRICED_COLUMNS_SQL,
+    PRICED_ROWS_SQL,
+    RAW_DOCS_SQL,
+    STATION_ELEMENTS_SQL,
+    VALID_STAMP_SQL,
+)
 from forecourt.schemas import FUEL_CODES, PRICE_COLUMNS
 
 
+
+
 def explode_stations(snapshots: DataFrame) -> DataFrame:
     """One row per stations element with its 0-based `pos`.
 
@@ -104,3 +115,57 @@ def station_entries(snapshots: DataFrame) -> DataFrame:
 def to_price_rows(snapshots: DataFrame) -> DataFrame:
     """The price table rows (thirteen columns) of usable parsed snapshots."""
     return station_entries(snapshots).select(*PRICE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the scan and flatten steps, used by the tests.
+
+SCAN_RAW_JSON_SQL = r"""
+WITH valid AS (
+  SELECT path, CASE WHEN json_valid(body) THEN body END AS v
+  FROM raw_files WHERE trim(body, ' ') <> ''
+),
+objects AS (
+  SELECT path, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM valid
+)
+SELECT path, json_extract_string(j, '$.last_updated') AS last_updated,
+       CASE WHEN json_type(json_extract(j, '$.stations')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract(j, '$.stations')) AS INTEGER) END AS n_stations,
+       j IS NULL AS corrupt
+FROM objects"""
+
+EXPLODE_STATIONS_SQL = STATION_ELEMENTS_SQL + """
+SELECT path, pos, last_updated, station_null FROM fields"""
+
+FLATTEN_STATION_SQL = STATION_ELEMENTS_SQL + """
+SELECT path, pos, site_id, brand, address, postcode, latitude_raw, longitude_raw FROM fields"""
+
+CAST_COORDINATES_SQL = STATION_ELEMENTS_SQL + """
+SELECT path, pos, """ + NUMBER_SQL.format(x="latitude_raw") + """ AS latitude,
+       """ + NUMBER_SQL.format(x="longitude_raw") + """ AS longitude FROM fields"""
+
+CONFORM_PRICES_SQL = STATION_ELEMENTS_SQL + """
+SELECT path, pos, """ + ",\n       ".join(
+    NUMBER_SQL.format(x=f"prices->>'{c}'") + f" AS price_{c}" for c in ("B7", "E10", "E5", "SDV")
+) + " FROM fields"
+
+NORMALIZE_BRAND_SQL = STATION_ELEMENTS_SQL + """
+SELECT path, pos, brand, """ + BRAND_SQL.format(x="brand") + """ AS brand_clean FROM fields"""
+
+SPLIT_DATE_TIME_SQL = RAW_DOCS_SQL + """
+SELECT path, last_updated,
+       CASE WHEN """ + VALID_STAMP_SQL.format(x="last_updated") + """
+            THEN CAST(substr(last_updated, 1, 10) AS DATE) END AS last_updated_date,
+       CASE WHEN """ + VALID_STAMP_SQL.format(x="last_updated") + """
+            THEN substr(last_updated, 12, 8) END AS last_updated_time
+FROM docs"""
+
+ALL_PRICE_ROWS_SQL = PRICED_ROWS_SQL + "\nSELECT " + PRICED_COLUMNS_SQL + " FROM priced"
+
+# The batch load over the objects stored after the job's last mark.
+RAW_TO_PRICES_SQL = PRICED_ROWS_SQL + """
+SELECT """ + PRICED_COLUMNS_SQL + """ FROM priced
+WHERE path IN (
+  SELECT path FROM raw_files
+  WHERE modified_at > coalesce((SELECT max(mark) FROM run_marks WHERE job = 'raw_to_prices'),
+                               TIMESTAMPTZ '1970-01-01 00:00:00+00')
+    AND modified_at <= (SELECT max(modified_at) FROM raw_files))"""

@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.station_days import (
-    PRICED_ROWS_SQL,
-    STATION_DAY_VALUES_SQL,
-    STATION_KEY,
-    fuel_values,
-)
+from forecourt.operators.raw_zone_sql import PRICED_ROWS_SQL, STATION_DAY_VALUES_SQL
+from forecourt.operators.station_days import STATION_KEY, fuel_values
 
 SERIES_KEY = ("retailer", "site_id", "fuel")
 TRACKED = ("brand", "address", "postcode", "latitude", "longitude")

@@ -2,8 +2,8 @@
 
 Run marks and feed runs are short dimension lists (one entry per scheduled
 run). Where a row needs "the runs after me" or "the marks between two times",
-the list is attached as one sorted array through a scalar subquery whose size
-is checked first, so no range join pairs data rows with runs.
+the list is attached as one sorted array through a broadcast lookup whose
+size is checked first, so no range join pairs data rows with runs.
 """
 
 from __future__ import annotations
@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import key_retailer, key_time, retailer_from_url
 from forecourt.functions.timeparse import normalize_timestamp, parse_day_first_stamp, utc_instant, utc_wall_clock
+from forecourt.lineage import checkpointed
 from forecourt.operators.flatten import snapshot_reject_reason
 from forecourt.operators.landing import ingest_feeds
 from forecourt.operators.quantiles import exact_median
-from forecourt.sources.feeds import FEED, PAGE, feed_candidates, feed_reject_reason, parse_feed_json
+from forecourt.sources.feeds import (
+    FEED,
+    PAGE,
+    PARSED_FEEDS_SQL,
+    feed_candidates,
+    feed_reject_reason,
+    parse_feed_json,
+)
 from forecourt.sources.pages import page_records, page_reject_reason
 from forecourt.sources.raw_zone import is_json_object, parse_snapshot
 
@@ -31,13 +39,14 @@ def sorted_times(times: DataFrame, col: str, name: str) -> DataFrame:
     n = times.select(col).distinct().count()
     if n > MAX_LIST:
         raise ValueError(f"{name}: {n} entries is too many to attach to every row")
-    return times.agg(F.array_sort(F.collect_set(col)).alias(name))
+    return checkpointed(times.agg(F.array_sort(F.collect_set(col)).alias(name)))
 
 
 def with_list(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a checked one-row list to every row as a scalar subquery value."""
-    name = one_row.columns[0]
-    return df.withColumn(name, one_row.select(name).scalar())
+    """Attach a checked one-row list to every row through a broadcast lookup."""
+    key = "_list_key"
+    lookup = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(lookup, key).drop(key)
 
 
 def raw_rejects(raw: DataFrame) -> DataFrame:
@@ -168,7 +177,9 @@ def late_arrivals(raw: DataFrame, marks: DataFrame, job: str = "raw_to_prices")
 
 def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """At each feed run, the age of each retailer's newest known snapshot."""
-    runs = sorted_times(responses.where(F.col("kind") == FEED), "run_ts", "runs")
+    def runs():
+        return sorted_times(responses.where(F.col("kind") == FEED), "run_ts", "runs")
+
     stored = keyed_objects(raw).select(
         "retailer", F.col("modified_at").alias("known_at"), F.col("key_time").alias("t")
     )
@@ -177,16 +188,26 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
         F.col("run_ts").alias("known_at"),
         utc_instant(parse_day_first_stamp(F.col("last_updated_raw"))).alias("t"),
     )
-    known = with_list(stored.unionByName(fetched), runs)
-    first_run = F.try_element_at(F.filter("runs", lambda r: r >= F.col("known_at")), F.lit(1))
+    def by_first_run(known: DataFrame) -> DataFrame:
+        first_run = F.try_element_at(
+            F.filter("runs", lambda r: r >= F.col("known_at")), F.lit(1)
+        )
+        return (
+            with_list(known, runs())
+            .withColumn("run_ts", first_run)
+            .where(F.col("run_ts").isNotNull())
+            .groupBy("retailer", "run_ts")
+            .agg(F.max("t").alias("t"))
+        )
+
     per_run = (
-        known.withColumn("run_ts", first_run)
-        .where(F.col("run_ts").isNotNull())
+        by_first_run(stored)
+        .unionByName(by_first_run(fetched))
         .groupBy("retailer", "run_ts")
         .agg(F.max("t").alias("t"))
     )
     grid = with_list(
-        per_run.groupBy("retailer").agg(F.min("run_ts").alias("first")), runs
+        per_run.groupBy("retailer").agg(F.min("run_ts").alias("first")), runs()
     ).select("retailer", F.explode(F.filter("runs", lambda r: r >= F.col("first"))).alias("run_ts"))
     w = Window.partitionBy("retailer").orderBy("run_ts").rowsBetween(Window.unboundedPreceding, 0)
     newest = grid.join(per_run, ["retailer", "run_ts"], "left").withColumn(
@@ -196,3 +217,75 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
     return newest.select(
         "run_ts", "retailer", utc_wall_clock(F.col("newest_ts")).alias("newest"), age.alias("age_hours")
     )
+
+
+# Reference SQL (DuckDB) of the raw-zone monitoring, used by the tests.
+
+KEYED_OBJECTS_SQL = r"""WITH keyed AS (
+  SELECT path, modified_at, retailer, key_date, key_time FROM (
+    SELECT path, modified_at,
+      regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 1) AS retailer,
+      regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS d,
+      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) AS INTEGER) AS h,
+      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) AS INTEGER) AS mi,
+      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) AS INTEGER) AS s,
+      TRY_CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS DATE) AS key_date,
+      TRY_CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) || ' ' ||
+               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) || ':' ||
+               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) || ':' ||
+               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) || '+00'
+               AS TIMESTAMPTZ) AS key_time
+    FROM raw_files
+    WHERE regexp_matches(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$'))
+  WHERE h <= 23 AND mi <= 59 AND s <= 59 AND key_date IS NOT NULL AND key_time IS NOT NULL
+)"""
+
+MISSING_SNAPSHOT_DAYS_SQL = KEYED_OBJECTS_SQL + """,
+present AS (SELECT DISTINCT retailer, key_date AS d FROM keyed),
+span AS (SELECT retailer, min(d) AS lo, max(d) AS hi FROM present GROUP BY retailer),
+every AS (
+  SELECT retailer, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span
+)
+SELECT e.retailer, e.d AS missing_date FROM every e
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.retailer = e.retailer AND p.d = e.d)"""
+
+PUBLISH_LAG_SQL = KEYED_OBJECTS_SQL + """,
+lags AS (SELECT retailer, (epoch_us(modified_at) - epoch_us(key_time)) / 1e6 AS lag_s FROM keyed)
+SELECT retailer, count(*) AS n_objects, median(lag_s) AS median_lag_s, max(lag_s) AS max_lag_s,
+       count(*) FILTER (WHERE lag_s > 86400) AS n_late
+FROM lags GROUP BY retailer"""
+
+LATE_ARRIVALS_SQL = KEYED_OBJECTS_SQL + """
+SELECT k.path, k.retailer, k.key_date AS snapshot_date, k.modified_at, count(*) AS runs_missed
+FROM keyed k JOIN run_marks m
+  ON m.job = 'raw_to_prices' AND m.mark >= k.key_time AND m.mark < k.modified_at
+GROUP BY k.path, k.retailer, k.key_date, k.modified_at"""
+
+LIST_NEW_FILES_SQL = """
+SELECT path, modified_at FROM raw_files
+WHERE modified_at > TIMESTAMPTZ '2026-11-17 12:15:04.221+00'
+  AND modified_at <= TIMESTAMPTZ '2026-11-21 00:00:00+00'"""
+
+HIGH_WATER_MARK_SQL = """
+WITH m AS (
+  SELECT coalesce(max(mark), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS mark
+  FROM run_marks WHERE job = 'raw_to_prices'
+)
+SELECT path, modified_at, m.mark FROM raw_files, m
+WHERE modified_at > m.mark AND modified_at <= (SELECT max(modified_at) FROM raw_files)"""
+
+SNAPSHOT_FRESHNESS_SQL = KEYED_OBJECTS_SQL + ",\n" + PARSED_FEEDS_SQL.removeprefix("WITH ") + """,
+runs AS (SELECT DISTINCT run_ts FROM responses WHERE kind = 'feed'),
+known AS (
+  SELECT retailer, modified_at AS known_at, key_time AS t FROM keyed
+  UNION ALL
+  SELECT retailer_key, run_ts, CAST(normalized || '+00' AS TIMESTAMPTZ) FROM candidates
+),
+latest AS (
+  SELECT r.run_ts, k.retailer, max(k.t) AS newest_ts
+  FROM runs r JOIN known k ON k.known_at <= r.run_ts
+  GROUP BY r.run_ts, k.retailer
+)
+SELECT run_ts, retailer, strftime(newest_ts, '%Y-%m-%d %H:%M:%S') AS newest,
+       (epoch_us(run_ts) - epoch_us(newest_ts)) / 3.6e9 AS age_hours
+FROM latest"""

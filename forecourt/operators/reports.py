@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import normalize_brand, postcode_area
-from forecourt.operators.station_days import (
+from forecourt.operators.raw_zone_sql import (
     BRAND_SQL,
     PRICED_COLUMNS_SQL,
     PRICED_ROWS_SQL,
-    STATION_DAY_KEY,
     STATION_DAY_VALUES_SQL,
     STATION_DAYS_SQL,
-    fuel_values,
 )
+from forecourt.operators.station_days import STATION_DAY_KEY, fuel_values
 
 DAY_FUEL = ("last_updated_date", "fuel")
 PLAUSIBLE_LOW = 50.0

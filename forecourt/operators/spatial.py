@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.geo import haversine_m
 from forecourt.functions.text import normalized_postcode
 from forecourt.lineage import checkpointed
+from forecourt.operators.raw_zone_sql import STATION_DAYS_SQL
 
 # 0.001 degree of latitude is 111 m on the sphere: wider than the 50 m radius.
 SAME_SITE_M = 50.0
@@ -173,3 +174,74 @@ def nearby_cheaper_station(station_days: DataFrame) -> DataFrame:
         F.col("b.distance_km").alias("distance_km"),
         (F.col("price") - F.col("b.o_price")).alias("saving"),
     )
+
+
+# Reference SQL (DuckDB), used by the tests: the same matches found by
+# comparing every pair within a postcode or a day, which is fine for samples.
+
+LATEST_PRICE_PER_STATION_SQL = STATION_DAYS_SQL + """,
+latest AS (
+  SELECT * EXCLUDE (rn, last_updated_date) FROM (
+    SELECT *, row_number() OVER (PARTITION BY retailer, site_id ORDER BY last_updated DESC) AS rn
+    FROM station_days) WHERE rn = 1
+)"""
+
+HAVERSINE_M_SQL = """(2 * 6371000.0 * asin(sqrt(least(1.0, greatest(0.0,
+  pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)
+  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))))"""
+
+SAME_SITE_PAIRS_SQL = LATEST_PRICE_PER_STATION_SQL + """,
+nodes AS (
+  SELECT retailer, site_id, latitude, longitude,
+         nullif(upper(regexp_replace(postcode, '\\s+', '', 'g')), '') AS pc
+  FROM latest WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND postcode IS NOT NULL
+),
+pairs AS (
+  SELECT a.retailer AS retailer_a, a.site_id AS site_id_a, b.retailer AS retailer_b,
+         b.site_id AS site_id_b, a.pc AS postcode,
+         """ + HAVERSINE_M_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="b.latitude", lon2="b.longitude") + """ AS distance_m
+  FROM nodes a JOIN nodes b ON a.pc = b.pc
+  WHERE a.pc IS NOT NULL
+    AND (a.retailer < b.retailer OR (a.retailer = b.retailer AND a.site_id < b.site_id))
+)"""
+
+CROSS_RETAILER_DUPLICATES_SQL = SAME_SITE_PAIRS_SQL + """
+SELECT * FROM pairs WHERE retailer_a < retailer_b AND distance_m <= 50"""
+
+STATION_IDENTITY_RESOLUTION_SQL = SAME_SITE_PAIRS_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+edges AS (
+  SELECT retailer_a || '|' || site_id_a AS src, retailer_b || '|' || site_id_b AS dst
+  FROM pairs WHERE distance_m <= 50
+  UNION SELECT retailer_b || '|' || site_id_b, retailer_a || '|' || site_id_a
+  FROM pairs WHERE distance_m <= 50
+),
+reach(node, other) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other
+),
+comp AS (SELECT node, min(other) AS entity FROM reach GROUP BY node)
+SELECT split_part(node, '|', 1) AS retailer, substr(node, strpos(node, '|') + 1) AS site_id,
+       entity, count(*) OVER (PARTITION BY entity) AS size
+FROM comp"""
+
+NEARBY_CHEAPER_STATION_SQL = STATION_DAYS_SQL + """,
+base AS (
+  SELECT retailer, site_id, last_updated_date, latitude, longitude, price_E10 AS price
+  FROM station_days
+  WHERE latitude BETWEEN 49 AND 61 AND longitude BETWEEN -9 AND 3 AND price_E10 BETWEEN 50 AND 400
+),
+cand AS (
+  SELECT a.retailer, a.site_id, a.last_updated_date, b.retailer AS other_retailer,
+         b.site_id AS other_site_id, b.price AS other_price, a.price AS own_price,
+         """ + HAVERSINE_M_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="b.latitude", lon2="b.longitude") + """ / 1000 AS distance_km
+  FROM base a JOIN base b ON a.last_updated_date = b.last_updated_date AND b.price < a.price
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY retailer, site_id, last_updated_date
+    ORDER BY other_price, distance_km, other_retailer, other_site_id) AS rn
+  FROM cand WHERE distance_km <= 5
+)
+SELECT retailer, site_id, last_updated_date, other_retailer, other_site_id, other_price, distance_km,
+       own_price - other_price AS saving
+FROM best WHERE rn = 1"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.timeparse import utc_wall_clock
+from forecourt.operators.reports import DAILY_FUEL_STATS_SQL
 from forecourt.plans.marks import MarkStore
 from forecourt.plans.price_table import _token
 
@@ -52,3 +53,10 @@ def export_daily_stats(
     ).option("header", "true").csv(target)
     marks.append(job, run_ts)
     return spark.read.option("header", "true").schema(DAILY_FUEL_STATS_TYPE).csv(target)
+
+
+# Reference SQL (DuckDB) of one export run over the given marks, used by the tests.
+PRICE_REPORT_EXPORT_SQL = "SELECT * FROM (" + DAILY_FUEL_STATS_SQL + """)
+WHERE (SELECT max(mark) FROM run_marks WHERE job = 'price_report_export') IS NULL
+   OR last_updated_date > CAST(timezone('UTC', (SELECT max(mark) FROM run_marks
+                                               WHERE job = 'price_report_export')) AS DATE)"""

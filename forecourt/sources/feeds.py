@@ -98,3 +98,89 @@ def feed_reject_reason() -> Column:
         .when(~F.col("doc_ok"), F.lit("bad_json"))
         .when(F.col("last_updated").isNull(), F.lit("bad_timestamp"))
     )
+
+
+# Reference SQL (DuckDB) of the feed steps, used by the tests.
+
+PASSING_FEEDS_WHERE_SQL = "kind = 'feed' AND error IS NULL AND status IS NOT NULL AND status < 400"
+
+FILTER_RESPONSES_SQL = """
+SELECT fetch_id, run_ts, source_pos, url, kind, retailer, brand, status, body, error
+FROM responses
+WHERE (""" + PASSING_FEEDS_WHERE_SQL + """)
+   OR (kind = 'page' AND error IS NULL AND status = 200)"""
+
+RETAILER_SQL = """CASE WHEN strpos({url}, '//') = 0 THEN NULL
+  WHEN list_position(list_transform(string_split(split_part(split_part({url}, '//', 2), '/', 1), '.'),
+                     lambda l: l IN ('com', 'co', 'uk')), true) IS NULL THEN 'unknown_retailer'
+  WHEN list_position(list_transform(string_split(split_part(split_part({url}, '//', 2), '/', 1), '.'),
+                     lambda l: l IN ('com', 'co', 'uk')), true) = 1
+    THEN string_split(split_part(split_part({url}, '//', 2), '/', 1), '.')[-1]
+  ELSE string_split(split_part(split_part({url}, '//', 2), '/', 1), '.')[
+    list_position(list_transform(string_split(split_part(split_part({url}, '//', 2), '/', 1), '.'),
+                  lambda l: l IN ('com', 'co', 'uk')), true) - 1] END"""
+
+DAY_FIRST_SQL = r"'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$'"
+
+PARSED_FEEDS_SQL = """WITH valid AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS v
+  FROM responses WHERE kind = 'feed'
+),
+objects AS (
+  SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS ok,
+         CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j
+  FROM valid
+),
+parsed AS (
+  SELECT * EXCLUDE (v, j),
+    ok AS doc_ok,
+    CASE WHEN json_type(json_extract(j, '$.last_updated')) = 'VARCHAR'
+         THEN json_extract_string(j, '$.last_updated') END AS last_updated_raw,
+    CASE WHEN json_type(json_extract(j, '$.stations')) = 'ARRAY'
+         THEN CAST(json_array_length(json_extract(j, '$.stations')) AS INTEGER) END AS n_stations
+  FROM objects
+),
+fields AS (
+  SELECT *,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 1) AS INTEGER) AS d,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 2) AS INTEGER) AS mo,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 3) AS INTEGER) AS y,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 4) AS INTEGER) AS h,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 5) AS INTEGER) AS mi,
+    CAST(regexp_extract(last_updated_raw, """ + DAY_FIRST_SQL + """, 6) AS INTEGER) AS s
+  FROM parsed WHERE regexp_matches(coalesce(last_updated_raw, ''), """ + DAY_FIRST_SQL + """)
+),
+normalized AS (
+  SELECT p.*, CASE WHEN f.h <= 23 AND f.mi <= 59 AND f.s <= 59
+      AND TRY_CAST(printf('%04d-%02d-%02d', f.y, f.mo, f.d) AS DATE) IS NOT NULL
+    THEN printf('%04d-%02d-%02d %02d:%02d:%02d', f.y, f.mo, f.d, f.h, f.mi, f.s) END AS normalized
+  FROM parsed p LEFT JOIN fields f USING (fetch_id)
+),
+candidates AS (
+  SELECT *, """ + RETAILER_SQL.format(url="url") + """ AS retailer_key,
+    """ + RETAILER_SQL.format(url="url") + """ || '_fuel_prices_' || replace(normalized, ' ', 'T') || '.json'
+      AS snapshot_key
+  FROM normalized
+  WHERE """ + PASSING_FEEDS_WHERE_SQL + """ AND doc_ok AND normalized IS NOT NULL
+)"""
+
+PARSE_FEED_JSON_SQL = PARSED_FEEDS_SQL + """
+SELECT fetch_id, doc_ok, last_updated_raw, n_stations FROM parsed
+WHERE """ + PASSING_FEEDS_WHERE_SQL
+
+NORMALIZE_TIMESTAMP_SQL = PARSED_FEEDS_SQL + """
+SELECT fetch_id, last_updated_raw, normalized FROM normalized
+WHERE """ + PASSING_FEEDS_WHERE_SQL + " AND doc_ok"
+
+RETAILER_FROM_URL_SQL = (
+    "SELECT source_pos, url, " + RETAILER_SQL.format(url="url") + " AS retailer_key FROM price_sources"
+)
+
+SNAPSHOT_KEY_SQL = PARSED_FEEDS_SQL + "\nSELECT fetch_id, snapshot_key FROM candidates"
+
+SKIP_EXISTING_SNAPSHOTS_SQL = PARSED_FEEDS_SQL + """,
+fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_key ORDER BY run_ts, source_pos, fetch_id) AS rn
+  FROM candidates WHERE snapshot_key NOT IN (SELECT path FROM raw_files)
+)
+SELECT snapshot_key, fetch_id FROM fresh WHERE rn = 1"""
