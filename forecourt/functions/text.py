@@ -11,9 +11,13 @@ SCIENTIFIC_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
+# The characters that count as surrounding white space around a number.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, new line, CR, FF, VT)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def lenient_double(col: Column, pattern: str = SCIENTIFIC_NUMBER) -> Column:

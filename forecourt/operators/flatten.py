@@ -32,12 +32,16 @@ def explode_stations(snapshots: DataFrame) -> DataFrame:
     """One row per stations element with its 0-based `pos`.
 
     Empty, null or absent arrays give no row; a null element gives a row with
-    `station_null` true and a null `station`.
+    `station_null` true and a null `station`. The outer explode followed by a
+    filter on `pos` keeps the optimizer from inferring a filter on the array
+    and pushing it (and so the JSON parse) below an exchange.
     """
-    return snapshots.select(
-        "*", F.posexplode("stations").alias("pos", "station")
-    ).drop("stations").withColumn("pos", F.col("pos").cast("int")).withColumn(
-        "station_null", F.col("station").isNull()
+    rows = snapshots.select("*", F.posexplode_outer("stations").alias("pos", "station"))
+    return (
+        rows.where(F.col("pos").isNotNull())
+        .drop("stations")
+        .withColumn("pos", F.col("pos").cast("int"))
+        .withColumn("station_null", F.col("station").isNull())
     )
 
 
@@ -76,15 +80,20 @@ def split_date_time(df: DataFrame) -> DataFrame:
     )
 
 
-def usable_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshots the flatten accepts: JSON, a stations array and a valid stamp."""
-    return snapshots.where(
+def usable_condition():
+    """True for snapshots the flatten accepts: JSON, a stations array, a valid stamp."""
+    return (
         ~F.col("corrupt")
         & F.col("stations").isNotNull()
         & parse_iso_stamp(F.col("last_updated")).isNotNull()
     )
 
 
+def usable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshots the flatten accepts: JSON, a stations array and a valid stamp."""
+    return snapshots.where(usable_condition())
+
+
 def snapshot_reject_reason(snapshots: DataFrame):
     """The first reason a parsed snapshot is unusable, NULL when usable."""
     return (
@@ -99,7 +108,10 @@ def station_entries(snapshots: DataFrame) -> DataFrame:
 
     Columns: path, pos, retailer, brand_raw and the thirteen price columns.
     """
-    rows = explode_stations(usable_snapshots(snapshots))
+    # Unusable snapshots get a NULL array, which explodes to nothing. A filter
+    # here would be pushed below the parse and evaluate it more than once.
+    gated = snapshots.withColumn("stations", F.when(usable_condition(), F.col("stations")))
+    rows = explode_stations(gated)
     rows = flatten_station(rows).withColumnRenamed("brand", "brand_raw")
     rows = conform_prices(cast_coordinates(rows))
     rows = split_date_time(rows).withColumn("brand", normalize_brand(F.col("brand_raw")))

@@ -42,7 +42,7 @@ UTC = timezone.utc
 
 
 def _raw(spark, data_dir):
-    return tables.raw_files(spark, data_dir)
+    return tables.spread_small_input(tables.raw_files(spark, data_dir))
 
 
 def _priced(spark, data_dir):
