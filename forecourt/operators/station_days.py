@@ -48,7 +48,10 @@ def latest_by(df: DataFrame, keys, order_col: str, values) -> DataFrame:
 
 def station_day_prices(priced: DataFrame) -> DataFrame:
     """One row per station and day from its last snapshot of that day."""
-    rows = priced.where(F.col("site_id").isNotNull() & F.col("last_updated_date").isNotNull())
+    # Priced rows always carry a date: the flatten drops snapshots without a
+    # valid stamp. Filtering on it again would let the optimizer push the
+    # stamp check, and with it the JSON parse, below the scan's exchange.
+    rows = priced.where(F.col("site_id").isNotNull())
     return latest_by(rows, STATION_DAY_KEY, "last_updated", STATION_DAY_VALUES).select(
         *STATION_DAY_KEY, "last_updated", *STATION_DAY_VALUES
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import retailer_from_url, snapshot_key
 from forecourt.functions.timeparse import normalize_timestamp
-from forecourt.sources.raw_zone import is_json_object
+from forecourt.sources.raw_zone import evaluate_once, is_json_object
 
 FEED = "feed"
 PAGE = "page"
@@ -49,18 +49,17 @@ def parse_feed_json(feeds: DataFrame) -> DataFrame:
     `last_updated_raw` is set only when the top-level stamp is a JSON string;
     `n_stations` counts null elements and is NULL unless `stations` is an array.
     """
-    ok = is_json_object(F.col("body"))
-    top = _top_level(F.col("body"))
+    parsed = evaluate_once(feeds, _ok=is_json_object(F.col("body")), _top=_top_level(F.col("body")))
+    ok, top = F.col("_ok"), F.col("_top")
     stamp = top["last_updated"]
-    stations = top["stations"]
+    as_array = F.try_variant_get(top["stations"], "$", "array<variant>")
     is_string = F.schema_of_variant(stamp) == "STRING"
-    as_array = F.try_variant_get(stations, "$", "array<variant>")
-    return feeds.withColumn("doc_ok", ok).withColumn(
+    return parsed.withColumn("doc_ok", ok).withColumn(
         "last_updated_raw",
         F.when(ok & is_string, F.try_variant_get(stamp, "$", "string")),
-    ).withColumn("n_stations", F.when(ok, F.size(as_array)).cast("int")).withColumn(
-        "n_stations", F.when(F.col("doc_ok") & as_array.isNotNull(), F.col("n_stations"))
-    )
+    ).withColumn(
+        "n_stations", F.when(ok & as_array.isNotNull(), F.size(as_array)).cast("int")
+    ).drop("_ok", "_top")
 
 
 def restamp_document(body: Column, stamp: Column) -> Column:

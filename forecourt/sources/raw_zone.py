@@ -28,6 +28,20 @@ def parse_snapshot(text: Column) -> Column:
     return F.from_json(text, SNAPSHOT_TYPE, {"mode": "PERMISSIVE"})
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions (such as a JSON parse) run once per row.
+
+    The columns come out of a one-element outer generate. A condition on
+    them cannot be moved below a generate that produces them, so the
+    optimizer never copies the expressions into filters lower in the plan
+    (inferred null checks of join keys, filters on derived dates), where the
+    parse would run a second time. Conditions on the other columns still
+    reach the scan.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline_outer(F.array(packed)))
+
+
 def scan_raw_json(raw: DataFrame) -> DataFrame:
     """One parsed snapshot per non-empty raw object.
 
@@ -35,12 +49,12 @@ def scan_raw_json(raw: DataFrame) -> DataFrame:
     `corrupt` is true when the body is not one JSON object; `n_stations`
     counts null elements and is NULL when `stations` is absent or not an array.
     """
-    doc = parse_snapshot(F.col("body"))
-    ok = is_json_object(F.col("body"))
+    bodies = raw.where(F.trim(F.col("body")) != "").select("path", "modified_at", "body")
+    parsed = evaluate_once(
+        bodies, _ok=is_json_object(F.col("body")), _doc=parse_snapshot(F.col("body"))
+    )
     return (
-        raw.where(F.trim(F.col("body")) != "")
-        .select("path", "modified_at", ok.alias("_ok"), doc.alias("_doc"))
-        .select(
+        parsed.select(
             "path",
             "modified_at",
             F.when(F.col("_ok"), F.col("_doc.last_updated")).alias("last_updated"),
