@@ -10,7 +10,7 @@ postcode shared by thousands of stations still pairs only neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import haversine_m
@@ -45,7 +45,10 @@ def _site_nodes(latest: DataFrame) -> DataFrame:
 
 def same_site_pairs(latest: DataFrame, across_retailers_only: bool) -> DataFrame:
     """Pairs with equal normalised postcode within 50 m, a < b by (retailer, site_id)."""
-    a = _site_nodes(latest)
+    return _pairs_within(_site_nodes(latest), across_retailers_only)
+
+
+def _pairs_within(a: DataFrame, across_retailers_only: bool) -> DataFrame:
     b = a.select(
         *[F.col(c).alias(f"{c}_b") for c in ("retailer", "site_id", "latitude", "longitude")],
         F.col("pc").alias("pc_b"),
@@ -78,12 +81,16 @@ def cross_retailer_duplicates(latest: DataFrame) -> DataFrame:
     return same_site_pairs(latest, across_retailers_only=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) text ids.
 
-    Min-label propagation: every node takes the least id among itself and its
-    neighbours until nothing changes. Each round's labels are checkpointed to
-    cut the lineage. Returns (node, component) for nodes that have an edge.
+    Min-label propagation with pointer jumping: every node takes the least
+    label among its own, its neighbours' and its label's label, until no label
+    changes. A label is always a node of the same component and never above
+    the node itself, so the fixed point labels each component with its least
+    node; jumping halves long chains every round instead of moving one hop.
+    Each round's labels are checkpointed to cut the lineage. Returns
+    (node, component) for nodes that have an edge.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -94,32 +101,45 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             F.least(F.min("dst"), F.first("src")).alias("component")
         )
     )
-    for _ in range(max_rounds):
+    while True:
         proposed = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("component").alias("proposed"))
+        jumped = labels.select(F.col("node").alias("component"), F.col("component").alias("jumped"))
         updated = checkpointed(
-            labels.join(proposed, "node").select(
-                "node", F.least("component", "proposed").alias("component")
-            )
+            labels.join(proposed, "node")
+            .join(jumped, "component", "left")
+            .select("node", F.least("component", "proposed", "jumped").alias("component"))
         )
         changed = updated.join(labels, ["node", "component"], "left_anti").limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def station_identity_resolution(latest: DataFrame) -> DataFrame:
-    """Stations that are the same forecourt, linked transitively, under one entity."""
-    pairs = same_site_pairs(latest, across_retailers_only=False)
+    """Stations that are the same forecourt, linked transitively, under one entity.
+
+    Stations with the same normalised postcode and the same coordinates are
+    copies of one point: each is linked to the point's least station, so a
+    point listed by many stations adds one edge per station, not one per pair.
+    Only one station per point then takes part in the pair search.
+    """
+    nodes = _site_nodes(latest).withColumn("node", F.concat_ws("|", "retailer", "site_id"))
+    point = ["pc", "latitude", "longitude"]
+    nodes = nodes.join(nodes.groupBy(*point).agg(F.min("node").alias("rep")), point)
+    copies = nodes.where(F.col("node") != F.col("rep")).select(
+        F.col("rep").alias("src"), F.col("node").alias("dst")
+    )
+    reps = nodes.where(F.col("node") == F.col("rep")).drop("node", "rep")
+    pairs = _pairs_within(reps, across_retailers_only=False)
     edges = pairs.select(
         F.concat_ws("|", "retailer_a", "site_id_a").alias("src"),
         F.concat_ws("|", "retailer_b", "site_id_b").alias("dst"),
-    )
+    ).unionByName(copies)
     comp = connected_components(edges)
-    sized = comp.withColumn("size", F.count("*").over(Window.partitionBy("component")))
-    return sized.select(
+    sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
+    return comp.join(sizes, "component").select(
         F.substring_index("node", "|", 1).alias("retailer"),
         F.expr("substring(node, instr(node, '|') + 1)").alias("site_id"),
         F.col("component").alias("entity"),

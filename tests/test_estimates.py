@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import runs
 from forecourt.operators.quantiles import exact_median
-from forecourt.operators.spatial import connected_components
+from forecourt.operators.spatial import connected_components, station_identity_resolution
 from tests.conftest import data_dir
 
 
@@ -77,6 +77,10 @@ def test_connected_components_match_union_find(spark):
     nodes = [f"n{i:03d}" for i in range(120)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)]
     edges += [("a", "b"), ("b", "c"), ("c", "d"), ("x", "x")]
+    # A path of 150 nodes whose least node sits at the far end: more hops than
+    # any fixed number of rounds a one-hop propagation would allow.
+    path = [f"p{i:03d}" for i in range(150, 0, -1)]
+    edges += list(zip(path, path[1:]))
     parent = {}
 
     def find(a):
@@ -118,3 +122,57 @@ def test_forecast_uses_last_observation(spark):
         assert (r.last_date, r.last_price) == (d, v)
         assert (r.forecast_date - r.last_date).days == 1
         assert abs(r.forecast_price - r.last_price) < 25
+
+
+def _haversine_m(lat1, lon1, lat2, lon2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * 6_371_000.0 * math.asin(math.sqrt(min(1.0, max(0.0, a))))
+
+
+def test_identity_resolution_with_a_crowded_point_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    # Forty stations at one point and postcode, as a feed repeating one site would give.
+    rows += [(f"r{i % 3}", f"hot{i:02d}", "AB1 2CD", 51.5, -0.1) for i in range(40)]
+    # Scattered stations, some within 50 m of each other or of the crowded point.
+    for i in range(60):
+        pc = rng.choice(["AB1 2CD", "ab12cd", "EF3 4GH", " ", None])
+        lat = 51.5 + rng.uniform(-0.0006, 0.0006)
+        lon = -0.1 + rng.uniform(-0.0009, 0.0009)
+        rows.append((f"r{i % 4}", f"s{i:02d}", pc, lat, lon))
+    rows.append(("r9", "nolat", "AB1 2CD", None, -0.1))
+    latest = spark.createDataFrame(
+        rows, "retailer string, site_id string, postcode string, latitude double, longitude double"
+    )
+
+    nodes = [
+        (f"{r}|{s}", pc.upper().replace(" ", ""), lat, lon)
+        for r, s, pc, lat, lon in rows
+        if pc is not None and pc.strip() and lat is not None and lon is not None
+    ]
+    parent = {}
+
+    def find(a):
+        parent.setdefault(a, a)
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for i, (n1, pc1, la1, lo1) in enumerate(nodes):
+        for n2, pc2, la2, lo2 in nodes[i + 1 :]:
+            if pc1 == pc2 and _haversine_m(la1, lo1, la2, lo2) <= 50.0:
+                r1, r2 = find(n1), find(n2)
+                if r1 != r2:
+                    parent[max(r1, r2)] = min(r1, r2)
+    members = defaultdict(list)
+    for n in parent:
+        members[find(n)].append(n)
+    want = {
+        tuple(n.split("|", 1)): (min(ms), len(ms)) for ms in members.values() if len(ms) > 1 for n in ms
+    }
+    got = {
+        (r.retailer, r.site_id): (r.entity, r.size)
+        for r in station_identity_resolution(latest).collect()
+    }
+    assert got == want
