@@ -148,7 +148,18 @@ def station_identity_resolution(latest: DataFrame) -> DataFrame:
 
 
 def nearby_cheaper_station(station_days: DataFrame) -> DataFrame:
-    """For each station-day, the cheapest E10 within 5 km that beats its own price."""
+    """For each station-day, the cheapest E10 within 5 km that beats its own price.
+
+    Candidates rank by price first, so the best candidate a station can have
+    is the best one around its point that day, taken over all stations: if
+    that one is not cheaper than the station's own price, none is. The search
+    therefore runs over distinct (date, point) pairs, not over stations. Copies
+    of one point (a forecourt listed by many retailers, or repeated entries)
+    stand as one candidate, the point's cheapest station, since every station
+    sees them at the same distance. Points meet only points in their own and
+    neighbouring cells of that date; the result joins back to the stations on
+    their point and keeps the strictly cheaper matches.
+    """
     base = station_days.where(
         F.col("latitude").between(49, 61)
         & F.col("longitude").between(-9, 3)
@@ -160,39 +171,51 @@ def nearby_cheaper_station(station_days: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         F.col("price_E10").alias("price"),
+    )
+    point = ["last_updated_date", "latitude", "longitude"]
+    points = base.groupBy(*point).agg(
+        F.min(F.struct("price", "retailer", "site_id")).alias("c")
+    ).select(
+        *point,
         F.floor(F.col("latitude") / NEARBY_LAT_CELL).cast("long").alias("cy"),
         F.floor(F.col("longitude") / NEARBY_LON_CELL).cast("long").alias("cx"),
+        "c",
     )
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    other = base.select(
-        *[F.col(c).alias(f"o_{c}") for c in ("retailer", "site_id", "latitude", "longitude", "price")],
+    other = points.select(
         F.col("last_updated_date").alias("o_date"),
+        F.col("latitude").alias("o_latitude"),
+        F.col("longitude").alias("o_longitude"),
+        F.col("c.price").alias("o_price"),
+        F.col("c.retailer").alias("o_retailer"),
+        F.col("c.site_id").alias("o_site_id"),
         F.explode(F.transform(offsets, lambda d: F.col("cy") + d)).alias("o_cy"),
         "cx",
     ).select("*", F.explode(F.transform(offsets, lambda d: F.col("cx") + d)).alias("o_cx")).drop("cx")
-    pairs = base.join(
+    pairs = points.drop("c").join(
         other,
         (F.col("last_updated_date") == F.col("o_date"))
         & (F.col("cy") == F.col("o_cy"))
-        & (F.col("cx") == F.col("o_cx"))
-        & (F.col("o_price") < F.col("price")),
+        & (F.col("cx") == F.col("o_cx")),
     )
     dist_km = haversine_m(F.col("latitude"), F.col("longitude"), F.col("o_latitude"), F.col("o_longitude")) / 1000
     cand = pairs.withColumn("distance_km", dist_km).where(F.col("distance_km") <= NEARBY_M / 1000)
-    best = cand.groupBy("retailer", "site_id", "last_updated_date", "price").agg(
-        F.min(
-            F.struct("o_price", "distance_km", "o_retailer", "o_site_id")
-        ).alias("b")
+    best = cand.groupBy(*point).agg(
+        F.min(F.struct("o_price", "distance_km", "o_retailer", "o_site_id")).alias("b")
     )
-    return best.select(
-        "retailer",
-        "site_id",
-        "last_updated_date",
-        F.col("b.o_retailer").alias("other_retailer"),
-        F.col("b.o_site_id").alias("other_site_id"),
-        F.col("b.o_price").alias("other_price"),
-        F.col("b.distance_km").alias("distance_km"),
-        (F.col("price") - F.col("b.o_price")).alias("saving"),
+    return (
+        base.join(best, point)
+        .where(F.col("b.o_price") < F.col("price"))
+        .select(
+            "retailer",
+            "site_id",
+            "last_updated_date",
+            F.col("b.o_retailer").alias("other_retailer"),
+            F.col("b.o_site_id").alias("other_site_id"),
+            F.col("b.o_price").alias("other_price"),
+            F.col("b.distance_km").alias("distance_km"),
+            (F.col("price") - F.col("b.o_price")).alias("saving"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import runs
 from forecourt.operators.quantiles import exact_median
-from forecourt.operators.spatial import connected_components, station_identity_resolution
+from forecourt.operators.spatial import connected_components, nearby_cheaper_station, station_identity_resolution
 from tests.conftest import data_dir
 
 
@@ -176,3 +176,48 @@ def test_identity_resolution_with_a_crowded_point_matches_brute_force(spark):
         for r in station_identity_resolution(latest).collect()
     }
     assert got == want
+
+
+def test_nearby_cheaper_with_a_crowded_point_matches_brute_force(spark):
+    import datetime as dt
+
+    rng = random.Random(5)
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    rows = []
+    for day in days:
+        # Made-up stations: thirty at one point with few distinct prices, so
+        # prices tie at one distance and the retailer and site_id decide.
+        rows += [(f"r{i % 4}", f"hot{i:02d}", day, 51.5, -0.1, float(130 + i % 3)) for i in range(30)]
+        # Scattered stations around it, some beyond 5 km, some on cell edges.
+        for i in range(50):
+            lat = 51.5 + rng.uniform(-0.08, 0.08)
+            lon = -0.1 + rng.uniform(-0.12, 0.12)
+            rows.append((f"r{i % 3}", f"s{i:02d}", day, lat, lon, float(rng.choice([125, 128, 130, 131, 140]))))
+        # Rows the search must ignore: no coordinates, no price, implausible price.
+        rows.append(("r9", "nolat", day, None, -0.1, 120.0))
+        rows.append(("r9", "noprice", day, 51.5, -0.1, None))
+        rows.append(("r9", "pounds", day, 51.5, -0.1, 1.2))
+    station_days = spark.createDataFrame(
+        rows,
+        "retailer string, site_id string, last_updated_date date, latitude double, longitude double, price_E10 double",
+    )
+
+    usable = [r for r in rows if r[3] is not None and r[5] is not None and 50 <= r[5] <= 400]
+    want = {}
+    for r, s, day, la, lo, p in usable:
+        cands = []
+        for r2, s2, day2, la2, lo2, p2 in usable:
+            if day2 == day and p2 < p:
+                d = _haversine_m(la, lo, la2, lo2) / 1000
+                if d <= 5.0:
+                    cands.append((p2, d, r2, s2))
+        if cands:
+            p2, d, r2, s2 = min(cands)
+            want[(r, s, day)] = (r2, s2, p2, round(d, 6), p - p2)
+    got = {
+        (x.retailer, x.site_id, x.last_updated_date): (
+            x.other_retailer, x.other_site_id, x.other_price, round(x.distance_km, 6), x.saving
+        )
+        for x in nearby_cheaper_station(station_days).collect()
+    }
+    assert got == want
