@@ -220,6 +220,44 @@ def synchronized_price_moves(changes: DataFrame, station_days: DataFrame) -> Dat
     )
 
 
+def brand_switches(priced: DataFrame) -> DataFrame:
+    """Changes of a station's cleaned brand between consecutive snapshots that name one.
+
+    A snapshot time carried by several rows of one station takes the greatest
+    brand, so copies collapse map-side before the per-station window.
+    """
+    rows = priced.where(F.col("site_id").isNotNull() & F.col("brand").isNotNull())
+    series = rows.groupBy(*STATION_KEY, "last_updated").agg(F.max("brand").alias("brand"))
+    w = Window.partitionBy(*STATION_KEY).orderBy("last_updated")
+    s = series.withColumn("old_brand", F.lag("brand").over(w))
+    return s.where(F.col("old_brand").isNotNull() & (F.col("old_brand") != F.col("brand"))).select(
+        *STATION_KEY,
+        F.col("last_updated").alias("changed_at"),
+        "old_brand",
+        F.col("brand").alias("new_brand"),
+    )
+
+
+def price_change_frequency(priced: DataFrame) -> DataFrame:
+    """Per retailer, fuel and week (starting Monday): how often its stations reprice.
+
+    A station counts in a week when it carries the fuel in any snapshot of that
+    week; a change counts in the week of the snapshot that shows the new price.
+    Changes are summed per station and week first, so the final grouping sees
+    one row per station-week.
+    """
+    s = _ordered(price_series(priced))
+    changed = (F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))).cast("long")
+    week = F.trunc(F.to_date(F.col("last_updated").substr(1, 10)), "week")
+    per_station = s.groupBy("retailer", "fuel", week.alias("week_start"), "site_id").agg(
+        F.sum(changed).alias("n_changes")
+    )
+    return per_station.groupBy("retailer", "fuel", "week_start").agg(
+        F.count("*").alias("n_stations"),
+        F.sum("n_changes").alias("n_changes"),
+    ).withColumn("changes_per_station", F.col("n_changes") / F.col("n_stations"))
+
+
 # Reference SQL (DuckDB) of the histories, used by the tests.
 
 PRICE_SERIES_SQL = PRICED_ROWS_SQL + """,
@@ -367,3 +405,23 @@ SELECT retailer, site_id, last_updated AS valid_from,
 FROM starts
 WINDOW w2 AS (PARTITION BY retailer, site_id
               ORDER BY last_updated, path, brand, address, postcode, latitude, longitude)"""
+
+BRAND_SWITCHES_SQL = PRICED_ROWS_SQL + """,
+bs AS (
+  SELECT retailer, site_id, last_updated, max(brand) AS brand
+  FROM priced WHERE site_id IS NOT NULL AND brand IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+bl AS (
+  SELECT *, lag(brand) OVER (PARTITION BY retailer, site_id ORDER BY last_updated) AS old_brand FROM bs
+)
+SELECT retailer, site_id, last_updated AS changed_at, old_brand, brand AS new_brand
+FROM bl WHERE old_brand IS NOT NULL AND old_brand <> brand"""
+
+PRICE_CHANGE_FREQUENCY_SQL = PRICE_SERIES_SQL + """
+SELECT retailer, fuel, date_trunc('week', CAST(substr(last_updated, 1, 10) AS DATE))::DATE AS week_start,
+       count(DISTINCT site_id) AS n_stations,
+       sum(CASE WHEN prev_price IS NOT NULL AND prev_price <> price THEN 1 ELSE 0 END) AS n_changes,
+       sum(CASE WHEN prev_price IS NOT NULL AND prev_price <> price THEN 1 ELSE 0 END)
+         / count(DISTINCT site_id) AS changes_per_station
+FROM ordered GROUP BY 1, 2, 3"""

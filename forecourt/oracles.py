@@ -49,6 +49,8 @@ ORACLE_SQL: dict[str, str] = {
     "price_volatility": history.PRICE_VOLATILITY_SQL,
     "synchronized_price_moves": history.SYNCHRONIZED_PRICE_MOVES_SQL,
     "station_attribute_history": history.STATION_ATTRIBUTE_HISTORY_SQL,
+    "brand_switches": history.BRAND_SWITCHES_SQL,
+    "price_change_frequency": history.PRICE_CHANGE_FREQUENCY_SQL,
     # Reports.
     "daily_brand_unleaded": reports.DAILY_BRAND_UNLEADED_SQL,
     "daily_fuel_stats": reports.DAILY_FUEL_STATS_SQL,

@@ -265,6 +265,14 @@ def run_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(_priced(spark, data_dir))
 
 
+def run_price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_change_frequency(_priced(spark, data_dir))
+
+
+def run_brand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.brand_switches(_priced(spark, data_dir))
+
+
 def run_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_spells(_priced(spark, data_dir))
 
@@ -370,6 +378,10 @@ def run_forecast_station_prices(spark: SparkSession, data_dir: str) -> DataFrame
     return forecast.forecast_station_prices(_station_days(spark, data_dir))
 
 
+def run_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(_station_days(spark, data_dir))
+
+
 # Spatial -------------------------------------------------------------------------
 
 

@@ -124,6 +124,42 @@ def test_forecast_uses_last_observation(spark):
         assert abs(r.forecast_price - r.last_price) < 25
 
 
+def test_forecast_accuracy_equals_forecasts_on_cut_history(spark):
+    import datetime as dt
+
+    from forecourt.operators.forecast import forecast_accuracy, forecast_station_prices
+
+    folder = data_dir("sf0.01")
+    sd = runs.run_station_day_prices(spark, folder).cache()
+    acc = {(r.fuel, r.forecast_date): r for r in forecast_accuracy(sd).collect()}
+    days = sorted({r.last_updated_date for r in sd.select("last_updated_date").distinct().collect()})
+    assert acc, "no forecast could be scored"
+    actual = {}
+    for r in sd.collect():
+        for fuel in ("E10", "B7"):
+            v = r[f"price_{fuel}"]
+            if v is not None and 50 <= v <= 400:
+                actual[(r.retailer, r.site_id, fuel, r.last_updated_date)] = v
+    checked = 0
+    for cut in days[len(days) // 3 :: max(1, len(days) // 3)][:2]:
+        nxt = cut + dt.timedelta(days=1)
+        errs = defaultdict(list)
+        for f in forecast_station_prices(sd.where(F.col("last_updated_date") <= cut)).collect():
+            seen = actual.get((f.retailer, f.site_id, f.fuel, nxt))
+            if f.last_date == cut and seen is not None:
+                errs[f.fuel].append((f.forecast_price - seen, f.last_price - seen))
+        for fuel, e in errs.items():
+            row = acc[(fuel, nxt)]
+            assert row.n_forecasts == len(e)
+            assert math.isclose(row.mae, sum(abs(a) for a, _ in e) / len(e), abs_tol=1e-9)
+            assert math.isclose(row.bias, sum(a for a, _ in e) / len(e), abs_tol=1e-9)
+            assert math.isclose(row.naive_mae, sum(abs(b) for _, b in e) / len(e), abs_tol=1e-9)
+            checked += 1
+        assert {k for k in acc if k[1] == nxt} == {(fuel, nxt) for fuel in errs}
+    assert checked
+    sd.unpersist()
+
+
 def _haversine_m(lat1, lon1, lat2, lon2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
