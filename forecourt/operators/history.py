@@ -1,8 +1,10 @@
 """Per-station price histories: changes, spells, smoothing and attribute versions.
 
-All of these partition by station (and fuel), so a window's partition is one
-station's series: its size is bounded by that station's snapshots, never by
-the size of a retailer or of the whole table.
+Steps along a station's series of snapshots (previous price, spell numbers,
+previous attributes) run per station and day, with what crosses midnight
+carried by a per-station-day table, so one very busy station is spread over
+as many tasks as it has days. Series built from station-days (smoothing,
+volatility) hold at most one row per day and use plain per-station windows.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.raw_zone_sql import PRICED_ROWS_SQL, STATION_DAY_VALUES_SQL
+from forecourt.operators.series import BUCKET, bucketed, day_bucket, running_sum, shifted
 from forecourt.operators.station_days import STATION_KEY, fuel_values
 
 SERIES_KEY = ("retailer", "site_id", "fuel")
@@ -28,8 +31,8 @@ def price_series(priced: DataFrame) -> DataFrame:
 
 
 def _ordered(series: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*SERIES_KEY).orderBy("last_updated")
-    return series.withColumn("prev_price", F.lag("price").over(w))
+    by_day = bucketed(series, SERIES_KEY, day_bucket("last_updated"))
+    return shifted(by_day, SERIES_KEY, ["last_updated"], ["price"])
 
 
 def price_changes(priced: DataFrame) -> DataFrame:
@@ -46,12 +49,11 @@ def price_changes(priced: DataFrame) -> DataFrame:
 
 def price_spells(priced: DataFrame) -> DataFrame:
     """Maximal runs of unchanged price per station and fuel."""
-    w = Window.partitionBy(*SERIES_KEY).orderBy("last_updated")
     s = _ordered(price_series(priced))
     starts = F.when(
         F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price")), 1
     ).otherwise(0)
-    s = s.withColumn("spell", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    s = running_sum(s.withColumn("_start", starts), SERIES_KEY, ["last_updated"], "_start", "spell")
     return s.groupBy(*SERIES_KEY, "spell").agg(
         F.min("last_updated").alias("first_seen"),
         F.max("last_updated").alias("last_seen"),
@@ -97,17 +99,16 @@ def _fields_differ(prefix: str) -> F.Column:
 
 def attribute_versions(entries: DataFrame) -> DataFrame:
     """Type-2 versions from entries (retailer, site_id, last_updated, path, tracked...)."""
-    e = entries.dropDuplicates(["retailer", "site_id", "last_updated", "path", *TRACKED])
-    w = Window.partitionBy(*STATION_KEY).orderBy("last_updated", "path", *TRACKED)
-    for c in TRACKED:
-        e = e.withColumn(f"prev_{c}", F.lag(c).over(w))
-    e = e.withColumn("first", F.lag("last_updated").over(w).isNull())
-    starts = e.where(F.col("first") | _fields_differ("prev_"))
-    wv = Window.partitionBy(*STATION_KEY).orderBy("last_updated", "path", *TRACKED)
-    out = starts.select(
+    order = ["last_updated", "path", *TRACKED]
+    e = entries.select(*STATION_KEY, *order).dropDuplicates([*STATION_KEY, *order])
+    e = shifted(bucketed(e, STATION_KEY, day_bucket("last_updated")), STATION_KEY, order, [*TRACKED, "last_updated"])
+    starts = e.where(F.col("prev_last_updated").isNull() | _fields_differ("prev_"))
+    starts = starts.select(*STATION_KEY, *order, BUCKET)
+    versions = shifted(starts, STATION_KEY, order, ["last_updated"], prefix="next_", forward=True)
+    out = versions.select(
         *STATION_KEY,
         F.col("last_updated").alias("valid_from"),
-        F.lead("last_updated").over(wv).alias("valid_to"),
+        F.col("next_last_updated").alias("valid_to"),
         *TRACKED,
     )
     return out.select(
@@ -228,8 +229,8 @@ def brand_switches(priced: DataFrame) -> DataFrame:
     """
     rows = priced.where(F.col("site_id").isNotNull() & F.col("brand").isNotNull())
     series = rows.groupBy(*STATION_KEY, "last_updated").agg(F.max("brand").alias("brand"))
-    w = Window.partitionBy(*STATION_KEY).orderBy("last_updated")
-    s = series.withColumn("old_brand", F.lag("brand").over(w))
+    by_day = bucketed(series, STATION_KEY, day_bucket("last_updated"))
+    s = shifted(by_day, STATION_KEY, ["last_updated"], ["brand"], prefix="old_")
     return s.where(F.col("old_brand").isNotNull() & (F.col("old_brand") != F.col("brand"))).select(
         *STATION_KEY,
         F.col("last_updated").alias("changed_at"),
