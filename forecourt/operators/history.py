@@ -168,10 +168,9 @@ def station_first_last_seen(priced: DataFrame) -> DataFrame:
 def station_dropouts(priced: DataFrame) -> DataFrame:
     """Stations present in a retailer's previous snapshot but absent from this one."""
     snaps = priced.select("retailer", "path", "last_updated").distinct()
-    w = Window.partitionBy("retailer").orderBy("last_updated", "path")
-    snaps = snaps.withColumn("previous_path", F.lag("path").over(w)).where(
-        F.col("previous_path").isNotNull()
-    )
+    by_day = bucketed(snaps, ["retailer"], day_bucket("last_updated"))
+    snaps = shifted(by_day, ["retailer"], ["last_updated", "path"], ["path"], prefix="previous_")
+    snaps = snaps.where(F.col("previous_path").isNotNull()).drop(BUCKET)
     present = priced.where(F.col("site_id").isNotNull()).select("path", "site_id").distinct()
     before = snaps.join(
         present.withColumnRenamed("path", "previous_path"), "previous_path"

@@ -89,27 +89,54 @@ def cheapest_per_postcode_area(station_days: DataFrame) -> DataFrame:
         low=PLAUSIBLE_LOW,
         high=PLAUSIBLE_HIGH,
     )
-    w = Window.partitionBy("last_updated_date", "fuel", "area")
-    return (
-        v.withColumn("low", F.min("price").over(w))
-        .where(F.col("price") == F.col("low"))
-        .select("last_updated_date", "fuel", "area", "retailer", "site_id", "price")
+    # The minimum is combined map-side and joined back, rather than taken over
+    # a window, so a busy area-day is never sorted or held in one task.
+    group = ["last_updated_date", "fuel", "area"]
+    low = v.groupBy(*group).agg(F.min("price").alias("price"))
+    return v.join(low, [*group, "price"]).select(
+        "last_updated_date", "fuel", "area", "retailer", "site_id", "price"
     )
 
 
+# Slices of a day and fuel (by station hash) that pick top-k candidates apart.
+TOP_K_SLICES = 256
+
+
 def top_cheapest_stations(station_days: DataFrame, k: int = 10) -> DataFrame:
-    """Per day and fuel, the `k` cheapest stations nationally, ties at the cut kept."""
+    """Per day and fuel, the `k` cheapest stations nationally, ties at the cut kept.
+
+    Exact without ranking a whole day in one task: each slice of a day and fuel
+    keeps its `k` lowest prices, and the day's `k` lowest prices (repeats
+    counted) lie among those, so the greatest of them is the day's cut. Rows at
+    or under the cut are the answer; a row's rank is one more than the number
+    of rows strictly cheaper, counted per distinct price under the cut (at most
+    `k` of them).
+    """
     v = fuel_values(
         station_days,
         ("last_updated_date", "retailer", "site_id"),
         low=PLAUSIBLE_LOW,
         high=PLAUSIBLE_HIGH,
     )
-    w = Window.partitionBy(*DAY_FUEL).orderBy("price")
-    return (
-        v.withColumn("rank", F.rank().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("last_updated_date", "fuel", "retailer", "site_id", "rank", "price")
+    sliced = v.withColumn("_slice", F.pmod(F.xxhash64("retailer", "site_id"), F.lit(TOP_K_SLICES)))
+    in_slice = Window.partitionBy(*DAY_FUEL, "_slice").orderBy("price")
+    candidates = sliced.withColumn("_n", F.row_number().over(in_slice)).where(F.col("_n") <= k)
+    overall = Window.partitionBy(*DAY_FUEL).orderBy("price")
+    cut = (
+        candidates.withColumn("_n", F.row_number().over(overall))
+        .where(F.col("_n") <= k)
+        .groupBy(*DAY_FUEL)
+        .agg(F.max("price").alias("_cut"))
+    )
+    answer = v.join(cut, list(DAY_FUEL)).where(F.col("price") <= F.col("_cut"))
+    cheaper = Window.partitionBy(*DAY_FUEL).orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        answer.groupBy(*DAY_FUEL, "price")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("rank", (F.coalesce(F.sum("_rows").over(cheaper), F.lit(0)) + 1).cast("int"))
+    )
+    return answer.join(ranks, [*DAY_FUEL, "price"]).select(
+        "last_updated_date", "fuel", "retailer", "site_id", "rank", "price"
     )
 
 

@@ -27,8 +27,12 @@ BUCKET = "_bucket"
 
 
 def day_bucket(order_col: str) -> Column:
-    """The date prefix of a `yyyy-MM-dd ...` text; never decreases as the text grows."""
-    return F.col(order_col).substr(1, 10)
+    """The date prefix of a `yyyy-MM-dd ...` text; never decreases as the text grows.
+
+    A NULL text takes the empty bucket, which sorts first, as NULLs do in the
+    series order, and still matches itself when carried rows are joined back.
+    """
+    return F.coalesce(F.col(order_col).substr(1, 10), F.lit(""))
 
 
 def bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:

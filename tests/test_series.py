@@ -1,4 +1,4 @@
-"""Per-day-bucketed series steps equal a plain walk along each series."""
+"""Steps that split long series and busy days equal a plain computation over them."""
 
 from __future__ import annotations
 
@@ -56,3 +56,38 @@ def test_shifted_and_running_sum_equal_a_plain_walk(spark):
     assert {(r.station, r.fuel, r.ts): r.prev_price for r in back} == prev
     assert {(r.station, r.fuel, r.ts): r.next_price for r in fwd} == nxt
     assert {(r.station, r.fuel, r.ts): r.run for r in runs} == total
+
+
+def test_top_cheapest_keeps_ties_at_the_cut_like_a_full_ranking(spark):
+    from forecourt.operators.reports import top_cheapest_stations
+
+    rng = random.Random(11)
+    rows = []
+    # Prices drawn from a handful of values, so ties straddle the cut; one day
+    # has fewer stations than k; some fuels are missing or implausible.
+    for day, n in (("2026-10-01", 400), ("2026-10-02", 3)):
+        for i in range(n):
+            e10 = rng.choice([139.9, 140.9, 140.9, 141.9, None, 999.0])
+            b7 = rng.choice([150.9, 151.9])
+            rows.append((day, "R1" if i % 2 else "R2", f"s{i}", b7, e10, None, None))
+    df = spark.createDataFrame(
+        rows,
+        "last_updated_date string, retailer string, site_id string, "
+        "price_B7 double, price_E10 double, price_E5 double, price_SDV double",
+    )
+    k = 5
+    got = {(r.last_updated_date, r.fuel, r.retailer, r.site_id): (r.rank, r.price)
+           for r in top_cheapest_stations(df, k=k).collect()}
+
+    want = {}
+    groups = defaultdict(list)
+    for day, retailer, site, b7, e10, _, _ in rows:
+        for fuel, price in (("B7", b7), ("E10", e10)):
+            if price is not None and 50.0 <= price <= 400.0:
+                groups[(day, fuel)].append((retailer, site, price))
+    for (day, fuel), items in groups.items():
+        for retailer, site, price in items:
+            rank = 1 + sum(1 for _, _, p in items if p < price)
+            if rank <= k:
+                want[(day, fuel, retailer, site)] = (rank, price)
+    assert got == want
