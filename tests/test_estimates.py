@@ -257,3 +257,22 @@ def test_nearby_cheaper_with_a_crowded_point_matches_brute_force(spark):
         for x in nearby_cheaper_station(station_days).collect()
     }
     assert got == want
+
+
+def test_exact_median_inside_a_wide_window_of_distinct_values(spark):
+    # Groups large enough that the median lies strictly inside the rank window
+    # among many distinct values: one of doubles, one of integers, one even-sized.
+    rng = random.Random(5)
+    rows = [("doubles", rng.random()) for _ in range(60001)]
+    rows += [("integers", float(rng.randrange(10**9))) for _ in range(40000)]
+    rows += [("spread", rng.uniform(-1e6, 1e6) ** 3) for _ in range(30000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    by = defaultdict(list)
+    for g, v in rows:
+        by[g].append(v)
+    for g, vals in by.items():
+        vals.sort()
+        n = len(vals)
+        want = vals[n // 2] if n % 2 else vals[n // 2 - 1] + (vals[n // 2] - vals[n // 2 - 1]) * 0.5
+        assert math.isclose(got[g], want), (g, got[g], want)
