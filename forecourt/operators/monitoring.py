@@ -49,6 +49,73 @@ def with_list(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(0)).join(lookup, key).drop(key)
 
 
+def day_index(times: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """An index of the distinct non-NULL times of `col`, one row per day of their span.
+
+    Rows (_d, _before, _today, _later): the number of times on earlier days,
+    that day's times sorted, and the first time on a later day. Rows that look
+    times up join it on their own day, so each sees only one day's times (a
+    run schedule's worth), never the whole list. The index is as long as the
+    span has days; its running counts are taken over those days alone. The
+    second frame is one row of (_lo, _hi, _total, _first) for days outside
+    the span.
+    """
+    t = times.select(F.col(col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    per_day = t.groupBy(F.to_date("_t").alias("_d")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array_sort(F.collect_list("_t")).alias("_today"),
+        F.min("_t").alias("_first"),
+    )
+    summary = per_day.agg(
+        F.min("_d").alias("_lo"),
+        F.max("_d").alias("_hi"),
+        F.sum("_n").alias("_total"),
+        F.min("_first").alias("_first"),
+    )
+    span = summary.select(F.explode(F.sequence("_lo", "_hi")).alias("_d"))
+    days = span.join(per_day, "_d", "left")
+    ordered = Window.orderBy("_d")
+    index = days.select(
+        "_d",
+        F.coalesce(F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        "_today",
+        F.min("_first").over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    return index, summary
+
+
+def _on_day(df: DataFrame, x: str, index: DataFrame, summary: DataFrame) -> DataFrame:
+    return with_list(df.withColumn("_d", F.to_date(x)).join(index, "_d", "left"), summary)
+
+
+_INDEX_COLUMNS = ("_d", "_before", "_today", "_later", "_lo", "_hi", "_total", "_first")
+
+
+def count_before(df: DataFrame, x: str, index: DataFrame, summary: DataFrame, out: str) -> DataFrame:
+    """Add `out`: how many indexed times are strictly earlier than `x` (NULL for NULL `x`)."""
+    looked = _on_day(df, x, index, summary)
+    n = (
+        F.when(F.col(x).isNull(), F.lit(None))
+        .when(F.col("_total").isNull() | (F.col("_d") < F.col("_lo")), F.lit(0))
+        .when(F.col("_d") > F.col("_hi"), F.col("_total"))
+        .otherwise(F.col("_before") + F.size(F.filter(F.coalesce("_today", F.array()), lambda t: t < F.col(x))))
+    )
+    return looked.withColumn(out, n.cast("long")).drop(*_INDEX_COLUMNS)
+
+
+def first_at_or_after(df: DataFrame, x: str, index: DataFrame, summary: DataFrame, out: str) -> DataFrame:
+    """Add `out`: the first indexed time at or after `x` (NULL if none or NULL `x`)."""
+    looked = _on_day(df, x, index, summary)
+    today = F.array_min(F.filter(F.coalesce("_today", F.array()), lambda t: t >= F.col(x)))
+    first = (
+        F.when(F.col(x).isNull() | F.col("_total").isNull(), F.lit(None))
+        .when(F.col("_d") < F.col("_lo"), F.col("_first"))
+        .when(F.col("_d") > F.col("_hi"), F.lit(None))
+        .otherwise(F.coalesce(today, F.col("_later")))
+    )
+    return looked.withColumn(out, first).drop(*_INDEX_COLUMNS)
+
+
 def raw_rejects(raw: DataFrame) -> DataFrame:
     """Raw objects the flatten rejects: (path, reason)."""
     once = evaluate_once(
@@ -163,11 +230,11 @@ def publish_lag(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame, marks: DataFrame, job: str = "raw_to_prices") -> DataFrame:
     """Objects stored after a run had already passed their stated time."""
-    job_marks = sorted_times(marks.where(F.col("job") == job), "mark", "marks")
-    objs = with_list(keyed_objects(raw), job_marks)
-    missed = F.size(
-        F.filter("marks", lambda m: (m >= F.col("key_time")) & (m < F.col("modified_at")))
-    )
+    index, summary = day_index(marks.where(F.col("job") == job), "mark")
+    objs = count_before(keyed_objects(raw), "key_time", index, summary, "_before_key")
+    objs = count_before(objs, "modified_at", index, summary, "_before_stored")
+    # Marks at or after the stated time and before the object was stored.
+    missed = F.greatest(F.col("_before_stored") - F.col("_before_key"), F.lit(0))
     tz_free_date = F.to_date(F.regexp_extract(F.col("path"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})T", 1))
     return objs.select(
         "path",
@@ -191,13 +258,11 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
         F.col("run_ts").alias("known_at"),
         utc_instant(parse_day_first_stamp(F.col("last_updated_raw"))).alias("t"),
     )
+    index, summary = day_index(responses.where(F.col("kind") == FEED), "run_ts")
+
     def by_first_run(known: DataFrame) -> DataFrame:
-        first_run = F.try_element_at(
-            F.filter("runs", lambda r: r >= F.col("known_at")), F.lit(1)
-        )
         return (
-            with_list(known, runs())
-            .withColumn("run_ts", first_run)
+            first_at_or_after(known, "known_at", index, summary, "run_ts")
             .where(F.col("run_ts").isNotNull())
             .groupBy("retailer", "run_ts")
             .agg(F.max("t").alias("t"))

@@ -91,3 +91,32 @@ def test_top_cheapest_keeps_ties_at_the_cut_like_a_full_ranking(spark):
             if rank <= k:
                 want[(day, fuel, retailer, site)] = (rank, price)
     assert got == want
+
+
+def test_day_index_lookups_equal_a_scan_of_the_sorted_times(spark):
+    import datetime as dt
+
+    from forecourt.operators.monitoring import count_before, day_index, first_at_or_after
+
+    base = dt.datetime(2026, 10, 1)
+    rng = random.Random(3)
+    # Runs on some days only, several on one day, a repeated run and a NULL.
+    runs = [base + dt.timedelta(days=d, hours=h) for d, h in ((0, 12), (0, 12), (2, 6), (2, 18), (2, 20), (6, 1))]
+    runs_df = spark.createDataFrame([(r,) for r in runs] + [(None,)], "run_ts timestamp")
+    # Times before, inside and after the span, on run days, between them and on a run itself.
+    xs = [base + dt.timedelta(hours=rng.randrange(-48, 24 * 9)) for _ in range(200)] + runs + [None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i int, x timestamp")
+    index, summary = day_index(runs_df, "run_ts")
+    got = {
+        r.i: (r.n, r.first)
+        for r in first_at_or_after(count_before(df, "x", index, summary, "n"), "x", index, summary, "first").collect()
+    }
+    distinct = sorted(set(runs))
+    want = {}
+    for i, x in enumerate(xs):
+        if x is None:
+            want[i] = (None, None)
+        else:
+            later = [r for r in distinct if r >= x]
+            want[i] = (sum(1 for r in distinct if r < x), later[0] if later else None)
+    assert got == want
