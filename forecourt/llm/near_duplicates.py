@@ -162,10 +162,6 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -198,7 +194,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = written(_placed(nodes, links), "placed")
     rest = _far_pairs(postings, hubs, placed, stars).union(_sharing_differences(stars, placed)).distinct()
     links = links.union(_compared(rest, nodes, docs).where("similar").select("a", "b"))
-    components = nodes.join(_components(links), "node", "left").select(
+    graph = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    components = nodes.join(graph, "node", "left").select(
         "print", "doc_id", F.coalesce("component", "node").alias("component")
     )
     least = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -212,9 +209,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _placed(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node with its signature bits and its component so far."""
-    return nodes.select("node", "bits").join(_components(links), "node", "left").select(
-        "node", "bits", F.coalesce("component", "node").alias("component")
+    """Each node with its signature bits and the hub that it is linked to, itself if none.
+
+    Nodes of one hub are in one component, which is all that the search for
+    further pairs has to know.
+    """
+    hubs = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("hub"))
+    return nodes.select("node", "bits").join(hubs, "node", "left").select(
+        "node", "bits", F.coalesce("hub", "node").alias("component")
     )
 
 
