@@ -140,7 +140,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.join(trusted_ids, "doc_id", "left_semi"))
+    model = train(docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
     scored = written(perplexities(docs, model), "perplexities")
     quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
     limit = quantiles[1] + SPREADS * (quantiles[1] - quantiles[0])
