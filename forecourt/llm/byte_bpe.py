@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -130,7 +129,9 @@ class PrefixEncoding:
 
     def become(self, data: bytes) -> None:
         """Change to `data`, keeping what the common start has."""
-        common = len(os.path.commonprefix((self.data, data)))
+        common, most = 0, min(len(self.data), len(data))
+        while common < most and self.data[common] == data[common]:
+            common += 1
         del self._last[common + 1 :]
         self.data = data
         self._extend(len(data))
