@@ -65,8 +65,8 @@ def stamp_time(col: Column) -> Column:
 
 def utc_instant(ntz: Column) -> Column:
     """Read a wall-clock TIMESTAMP_NTZ as UTC and return the instant."""
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
-    return F.timestamp_seconds(seconds)
+    parts = (F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), F.second(ntz))
+    return F.make_timestamp(*parts, F.lit("UTC"))
 
 
 def utc_wall_clock(instant: Column) -> Column:

@@ -42,8 +42,14 @@ def export_daily_stats(
     job: str = EXPORT_JOB,
     seed_marks: DataFrame | None = None,
 ) -> DataFrame:
-    """Export rows dated after the last export mark; returns them read back."""
+    """Export rows dated after the last export mark; returns them read back.
+
+    A run that is not later than the last mark has nothing to export and leaves
+    finished exports as they are.
+    """
     marks = MarkStore(spark, f"{state_dir}/marks", seed_marks)
+    if marks.last(job) >= run_ts:
+        return spark.createDataFrame([], DAILY_FUEL_STATS_TYPE)
     latest = marks.table().where(F.col("job") == job).agg(F.max("mark").alias("m"))
     cut = F.to_date(F.substring(utc_wall_clock(latest.select("m").scalar()), 1, 10))
     todo = stats.where(cut.isNull() | (F.col("last_updated_date") > cut))

@@ -19,8 +19,14 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is exactly one well-formed JSON object.
+
+    The object is followed by a number inside an array: text behind the object,
+    or a second one, then makes the array invalid or longer than two.
+    """
+    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(text).isNotNull() & strict.isNotNull() & alone, F.lit(False))
 
 
 def parse_snapshot(text: Column) -> Column:

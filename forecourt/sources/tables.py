@@ -38,16 +38,3 @@ def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_marks")
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A small raw zone of large documents can arrive as one or two partitions,
-    leaving most cores idle while the documents are parsed. Only then is it
-    redistributed; a large input already has enough partitions and is left
-    as it is, so no full shuffle of the raw zone ever happens at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
