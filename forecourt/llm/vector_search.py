@@ -25,7 +25,7 @@ from forecourt.llm.tables import written
 PROJECTIONS = 48
 MIN_COLLISIONS = 30
 #: The windows widen until this share of a block, and this many vectors at least, are verified.
-VERIFIED_SHARE = 0.1
+VERIFIED_SHARE = 0.05
 VERIFIED = 500
 BLOCK_VECTORS = 16_384
 QUERY_VECTORS = 1_024
@@ -37,6 +37,7 @@ class Block:
     def __init__(self, vectors: np.ndarray) -> None:
         lines = np.random.Generator(np.random.PCG64(11)).normal(size=(PROJECTIONS, vectors.shape[1]))
         self._lines, self._vectors = lines, vectors
+        self._width = 0.25
         values = lines @ vectors.T
         self._order = np.argsort(values, axis=1)
         self._values = np.take_along_axis(values, self._order, axis=1)
@@ -44,13 +45,14 @@ class Block:
     def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k best verified vectors."""
         n, at = len(self._vectors), self._lines @ query
-        enough, width = min(n, max(VERIFIED, int(VERIFIED_SHARE * n))), 0.25
+        enough, width = min(n, max(VERIFIED, int(VERIFIED_SHARE * n))), self._width
         while True:
             inside = [o[np.searchsorted(v, a - width) : np.searchsorted(v, a + width, "right")] for o, v, a in zip(self._order, self._values, at, strict=True)]
             found = np.flatnonzero(np.bincount(np.concatenate(inside), minlength=n) >= MIN_COLLISIONS)
             if len(found) >= enough:
                 break
-            width *= 1.3
+            width *= 1.2
+        self._width = width / 1.2  # the next query likely needs a similar width
         cosines = self._vectors[found] @ query
         best = np.argsort(-cosines, kind="stable")[:k]
         return found[best], cosines[best]
@@ -118,7 +120,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFram
     distinct = rows.groupBy("hash").agg(F.first("vector").alias("vector"))
     asked = ids.where(F.col("id") % every == 0)
     n = -(-copies.count() // BLOCK_VECTORS) or 1
-    blocks = _in_chunks(distinct.repartition(n, "hash"), BLOCK_VECTORS, "block")
+    blocks = _in_chunks(distinct.repartition(n), BLOCK_VECTORS, "block")
     queries = _in_chunks(distinct.join(asked.select("hash").distinct(), "hash", "left_semi"), QUERY_VECTORS, "queries")
     every_block = blocks.agg(F.collect_list("block").alias("b"))
     tasks = queries.select(F.col("hashes").alias("q_hashes"), F.col("vectors").alias("q_vectors")).join(every_block).withColumn("block", F.explode("b")).drop("b")
