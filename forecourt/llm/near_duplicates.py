@@ -11,9 +11,10 @@ share then fills no posting list. Pairs that pass the collision count are
 confirmed on their full shingle sets.
 
 Equal sets are one node. A posting list of n nodes gives n - 1 pairs with its
-most central node first; once those are confirmed and joined to components,
-only nodes outside the list's main component meet the others, and pairs within
-a component are skipped. Lists of thousands of copies thus stay linear.
+most central node, the hub, first. After that, only nodes unlike the hub meet
+others of the list, and of those only the ones that may be similar by what both
+differ in from the hub. Pairs linked to the same hub are skipped. A large group
+of texts that are just below the threshold still gives many such pairs.
 
 A similarity of 0.85 is missed with a chance of about one in 100,000 (fewer
 than 42 of 64 collisions), a higher one practically never.
