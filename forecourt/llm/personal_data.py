@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.spans import count_of, find_spans, in_order, listed, n_digits
+from forecourt.llm.spans import count_of, find_spans, in_order, listed, n_digits, scan
 from forecourt.llm.tables import written
 from forecourt.sources.raw_zone import evaluate_once
 
@@ -59,11 +59,9 @@ def strict_spans(text: Column) -> Column:
     )
 
 
-def _features(text: Column, span: Column) -> Column:
-    match = span["match"]
+def _features(span: Column) -> Column:
+    match, before, after = span["match"], span["before"], span["after"]
     count = lambda characters: F.length(match) - F.length(F.regexp_replace(match, characters, ""))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
     values = {
         "length": F.length(match),
         "digits": count("[0-9]"),
@@ -82,8 +80,34 @@ def _features(text: Column, span: Column) -> Column:
     return F.struct(*[values[name].cast("double").alias(name) for name in FEATURES])
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _confirmed(proposed: Column, strict: Column) -> Column:
+    """The proposed spans, each with whether a strict one overlaps it, in two passes over both by start.
+
+    Of the strict spans that start before a proposed one or with it, the furthest
+    end decides; of those that start later, the first start does.
+    """
+    event = "struct<start:int,later:int,end:int,kind:string,match:string,before:string,after:string,confirmed:boolean>"
+
+    def marked(s: Column, later: Column, confirmed: Column) -> Column:
+        return F.struct(
+            s["start"].alias("start"), later.alias("later"), s["end"].alias("end"),
+            *[s[name].alias(name) for name in ("kind", "match", "before", "after")], confirmed.alias("confirmed"),
+        )
+
+    def from_left(furthest: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["later"] == 0, F.greatest(furthest, s["end"])).otherwise(furthest), marked(s, s["later"], furthest > s["start"])
+
+    def from_right(first: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["later"] == 0, s["start"]).otherwise(first), marked(s, s["later"], s["confirmed"] | (first < s["end"]))
+
+    both = F.array_sort(
+        F.concat(
+            F.transform(strict, lambda s: marked(s, F.lit(0), F.lit(True))),
+            F.transform(proposed, lambda s: marked(s, F.lit(1), F.lit(False))),
+        )
+    )
+    seen = scan(both, F.lit(0), event, from_left)
+    return F.filter(scan(F.reverse(seen), F.lit(2**31 - 1), event, from_right), lambda s: s["later"] == 1)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -91,16 +115,19 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = evaluate_once(
         docs,
         strict=strict_spans(F.col("text")),
-        proposed=F.concat(find_spans(F.col("text"), "address", ADDRESS_LIKE), find_spans(F.col("text"), "number", NUMBER_LIKE)),
+        proposed=F.concat(
+            find_spans(F.col("text"), "address", ADDRESS_LIKE, CONTEXT_CHARS),
+            find_spans(F.col("text"), "number", NUMBER_LIKE, CONTEXT_CHARS),
+        ),
     )
     wide = F.transform(
-        "proposed",
+        _confirmed(F.col("proposed"), F.col("strict")),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
             s["kind"].alias("kind"),
-            _overlaps(s, F.col("strict")).alias("confirmed"),
-            _features(F.col("text"), s).alias("features"),
+            s["confirmed"].alias("confirmed"),
+            _features(s).alias("features"),
         ),
     )
     short = F.transform("strict", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
@@ -182,14 +209,13 @@ def summarise(found: DataFrame) -> DataFrame:
 
 def redact(found: DataFrame) -> DataFrame:
     """Put <kind> in place of every span of the column text; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(done: Column, s: Column) -> Column:
-        kept = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], F.concat(kept, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], F.array(mark)).alias("parts"))
 
-    def joined(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    def add(at: Column, s: Column) -> tuple[Column, Column]:
+        kept = F.substring(F.col("text"), at + 1, F.greatest(s["start"] - at, F.lit(0)))
+        mark = F.when(s["start"] >= at, F.concat(kept, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+        return F.greatest(at, s["end"]), mark
 
-    return found.withColumn("text", F.when(F.size("found") > 0, F.aggregate("found", start, add, joined)).otherwise(F.col("text"))).drop("found")
+    parts = scan(F.col("found"), F.lit(0), "string", add)
+    rest = F.substring(F.col("text"), F.array_max(F.col("found.end")) + 1, F.length("text"))
+    clean = F.concat(F.array_join(parts, ""), rest)
+    return found.withColumn("text", F.when(F.size("found") > 0, clean).otherwise(F.col("text"))).drop("found")

@@ -13,23 +13,70 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-SPANS = "array<struct<start:int,end:int,kind:string,match:string>>"
+SPAN = "struct<start:int,end:int,kind:string,match:string,before:string,after:string>"
+#: Results are appended to arrays of at most this size, since each append copies its array.
+BLOCK = 128
 
 
-def find_spans(text: Column, kind: str, pattern: str) -> Column:
-    """Leftmost matches that don't overlap, as an array of (start, end, kind, match)."""
+def scan(items: Column, first: Column, result_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The results of `step` along an array, each step given the state that the one before left.
+
+    `step` takes (state, item) and returns (next state, result); `first` is the
+    state at the start, `result_type` the SQL type of a result.
+    """
+    nothing = F.array().cast(f"array<{result_type}>")
+
+    def add(done: Column, item: Column) -> Column:
+        state, result = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["results"], F.array(result)).alias("results"))
+
+    def over(whole: Column) -> Column:
+        def add_block(done: Column, at: Column) -> Column:
+            return F.aggregate(
+                F.slice(whole, at + 1, F.lit(BLOCK)),
+                F.struct(done["state"].alias("state"), nothing.alias("results")),
+                add,
+                lambda block: F.struct(
+                    block["state"].alias("state"), F.concat(done["blocks"], F.array(block["results"])).alias("blocks")
+                ),
+            )
+
+        start = F.struct(first.alias("state"), F.array().cast(f"array<array<{result_type}>>").alias("blocks"))
+        starts = F.sequence(F.lit(0), F.size(whole), F.lit(BLOCK))
+        return F.aggregate(starts, start, add_block, lambda done: F.flatten(done["blocks"]))
+
+    # The array goes in as a lambda's argument, so that it is computed once and not for each block.
+    return F.transform(F.array(items), over)[0]
+
+
+def find_spans(text: Column, kind: str, pattern: str, context: int = 0) -> Column:
+    """Leftmost matches that don't overlap, as an array of (start, end, kind, match, before, after).
+
+    `before` and `after` have up to `context` characters around the match, but
+    none of the neighbouring matches.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["between"])
+    # The last piece, after the last match, meets a null match.
+    pairs = F.zip_with(
+        between, found, lambda b, m: F.struct(F.length(b).alias("gap"), F.right(b, F.lit(context)).alias("before"), m.alias("match"))
+    )
+    if context:
+        following = F.transform(F.slice(between, F.lit(2), F.size(between)), lambda b: F.left(b, F.lit(context)))
+    else:
+        following = F.array().cast("array<string>")
+    items = F.zip_with(pairs, following, lambda pair, after: F.struct(pair.alias("pair"), F.coalesce(after, F.lit("")).alias("after")))
+
+    def place(at: Column, item: Column) -> tuple[Column, Column]:
+        pair = item["pair"]
+        begin = at + pair["gap"]
         end = begin + F.length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(
+            begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
+            pair["match"].alias("match"), pair["before"].alias("before"), item["after"].alias("after"),
+        )
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda b, m: F.struct(b.alias("between"), m.alias("match")))
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+    return scan(F.filter(items, lambda item: item["pair"]["match"].isNotNull()), F.lit(0), SPAN, place)
 
 
 def n_digits(match: Column) -> Column:
