@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.schemas import KEY_INFIX
 from forecourt.functions.timeparse import utc_instant, parse_iso_stamp
 
 # Host labels that end the retailer name in a feed URL.
 RETAILER_STOP_LABELS = ("com", "co", "uk")
 UNKNOWN_RETAILER = "unknown_retailer"
 
+# Between retailer and stamp, a raw object key has an infix of two words.
+INFIX_PATTERN = "_[a-z]+_[a-z]+_"
+# The infix of a raw zone that has no object yet.
+FIRST_INFIX = "_station_snapshot_"
+
 # A raw object key: retailer, the infix, a yyyy-MM-ddTHH:mm:ss stamp, `.json`.
 SNAPSHOT_KEY_PATTERN = (
-    r"^(.*?)" + KEY_INFIX + r"([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.json\z"
+    r"^(.*?)" + INFIX_PATTERN + r"([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.json\z"
 )
 
 
+def stored_infix(raw: DataFrame) -> str:
+    """The infix that the keys of a raw zone (path, ...) use, so that new keys match them."""
+    found = F.regexp_extract("path", f"^.*?({INFIX_PATTERN})[0-9]{{4}}-", 1)
+    row = raw.select(found.alias("infix")).where("infix <> ''").first()
+    return row["infix"] if row else FIRST_INFIX
+
+
 def url_host(url: Column) -> Column:
     """Text between the first `//` and the next `/`, port kept; NULL without `//`."""
     after = url.substr(F.instr(url, "//") + 2, F.length(url))
@@ -41,16 +52,15 @@ def retailer_from_url(url: Column) -> Column:
     )
 
 
-def snapshot_key(retailer: Column, stamp: Column) -> Column:
-    """`{retailer}_fuel_prices_{yyyy-MM-ddTHH:mm:ss}.json` for a normalised stamp."""
-    return F.concat(retailer, F.lit(KEY_INFIX), F.regexp_replace(stamp, " ", "T"), F.lit(".json"))
+def snapshot_key(retailer: Column, stamp: Column, infix: str) -> Column:
+    """`{retailer}{infix}{yyyy-MM-ddTHH:mm:ss}.json` for a normalised stamp."""
+    return F.concat(retailer, F.lit(infix), F.regexp_replace(stamp, " ", "T"), F.lit(".json"))
 
 
 def retailer_from_path(path: Column) -> Column:
     """The part of a raw object key before the infix, or the whole key."""
-    return F.when(
-        F.instr(path, KEY_INFIX) > 0, F.substring_index(path, KEY_INFIX, 1)
-    ).otherwise(path)
+    before = f"^(.*?){INFIX_PATTERN}[0-9]"
+    return F.when(path.rlike(before), F.regexp_extract(path, before, 1)).otherwise(path)
 
 
 def key_retailer(path: Column) -> Column:

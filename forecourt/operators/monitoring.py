@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.keys import key_retailer, key_time, retailer_from_url
+from forecourt.functions.keys import key_retailer, key_time, retailer_from_url, stored_infix
 from forecourt.functions.timeparse import normalize_timestamp, parse_day_first_stamp, utc_instant, utc_wall_clock
-from forecourt.lineage import checkpointed
 from forecourt.operators.flatten import snapshot_reject_reason
 from forecourt.operators.landing import ingest_feeds
 from forecourt.operators.quantiles import exact_median
@@ -28,22 +27,9 @@ from forecourt.sources.feeds import (
 from forecourt.sources.pages import page_records, page_reject_reason
 from forecourt.sources.raw_zone import evaluate_once, is_json_object, parse_snapshot
 
-MAX_LIST = 1_000_000
-
-
-def sorted_times(times: DataFrame, col: str, name: str) -> DataFrame:
-    """A one-row frame holding the distinct values of `col` as a sorted array.
-
-    The list is counted first: it must stay a dimension-sized list.
-    """
-    n = times.select(col).distinct().count()
-    if n > MAX_LIST:
-        raise ValueError(f"{name}: {n} entries is too many to attach to every row")
-    return checkpointed(times.agg(F.array_sort(F.collect_set(col)).alias(name)))
-
 
 def with_list(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a checked one-row list to every row through a broadcast lookup."""
+    """Attach the columns of a one-row frame to every row through a broadcast lookup."""
     key = "_list_key"
     lookup = F.broadcast(one_row.withColumn(key, F.lit(0)))
     return df.withColumn(key, F.lit(0)).join(lookup, key).drop(key)
@@ -247,13 +233,10 @@ def late_arrivals(raw: DataFrame, marks: DataFrame, job: str = "raw_to_prices")
 
 def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """At each feed run, the age of each retailer's newest known snapshot."""
-    def runs():
-        return sorted_times(responses.where(F.col("kind") == FEED), "run_ts", "runs")
-
     stored = keyed_objects(raw).select(
         "retailer", F.col("modified_at").alias("known_at"), F.col("key_time").alias("t")
     )
-    fetched = feed_candidates(responses).select(
+    fetched = feed_candidates(responses, stored_infix(raw)).select(
         F.col("retailer"),
         F.col("run_ts").alias("known_at"),
         utc_instant(parse_day_first_stamp(F.col("last_updated_raw"))).alias("t"),
@@ -274,9 +257,14 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("retailer", "run_ts")
         .agg(F.max("t").alias("t"))
     )
-    grid = with_list(
-        per_run.groupBy("retailer").agg(F.min("run_ts").alias("first")), runs()
-    ).select("retailer", F.explode(F.filter("runs", lambda r: r >= F.col("first"))).alias("run_ts"))
+    first = with_list(per_run.groupBy("retailer").agg(F.min("run_ts").alias("first")), summary)
+    days = first.select("retailer", "first", F.explode(F.sequence(F.to_date("first"), F.col("_hi"))).alias("_d"))
+    grid = (
+        days.join(index, "_d")
+        .select("retailer", "first", F.explode("_today").alias("run_ts"))
+        .where(F.col("run_ts") >= F.col("first"))
+        .select("retailer", "run_ts")
+    )
     w = Window.partitionBy("retailer").orderBy("run_ts").rowsBetween(Window.unboundedPreceding, 0)
     newest = grid.join(per_run, ["retailer", "run_ts"], "left").withColumn(
         "newest_ts", F.max("t").over(w)
@@ -292,19 +280,19 @@ def snapshot_freshness(responses: DataFrame, raw: DataFrame) -> DataFrame:
 KEYED_OBJECTS_SQL = r"""WITH keyed AS (
   SELECT path, modified_at, retailer, key_date, key_time FROM (
     SELECT path, modified_at,
-      regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 1) AS retailer,
-      regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS d,
-      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) AS INTEGER) AS h,
-      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) AS INTEGER) AS mi,
-      CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) AS INTEGER) AS s,
-      TRY_CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS DATE) AS key_date,
-      TRY_CAST(regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) || ' ' ||
-               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) || ':' ||
-               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) || ':' ||
-               regexp_extract(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) || '+00'
+      regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 1) AS retailer,
+      regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS d,
+      CAST(regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) AS INTEGER) AS h,
+      CAST(regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) AS INTEGER) AS mi,
+      CAST(regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) AS INTEGER) AS s,
+      TRY_CAST(regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) AS DATE) AS key_date,
+      TRY_CAST(regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 2) || ' ' ||
+               regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 3) || ':' ||
+               regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 4) || ':' ||
+               regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$', 5) || '+00'
                AS TIMESTAMPTZ) AS key_time
     FROM raw_files
-    WHERE regexp_matches(path, '^(.*?)_fuel_prices_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$'))
+    WHERE regexp_matches(path, '^(.*?)_[a-z]+_[a-z]+_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.json$'))
   WHERE h <= 23 AND mi <= 59 AND s <= 59 AND key_date IS NOT NULL AND key_time IS NOT NULL
 )"""
 

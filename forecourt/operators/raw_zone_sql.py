@@ -52,7 +52,7 @@ fields AS (
 
 PRICED_ROWS_SQL = STATION_ELEMENTS_SQL + """,
 priced AS (
-  SELECT CASE WHEN strpos(path, '_fuel_prices_') > 0 THEN split_part(path, '_fuel_prices_', 1)
+  SELECT CASE WHEN regexp_matches(path, '^.*?_[a-z]+_[a-z]+_[0-9]') THEN regexp_extract(path, '^(.*?)_[a-z]+_[a-z]+_[0-9]', 1)
               ELSE path END AS retailer,
          path, pos, brand AS brand_raw,
          last_updated, site_id, """ + BRAND_SQL.format(x="brand") + """ AS brand, address, postcode,

@@ -9,12 +9,12 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.keys import retailer_from_url, site_id_from_url
+from forecourt.functions.keys import retailer_from_url, site_id_from_url, stored_infix
 from forecourt.functions.text import normalize_brand
 from forecourt.operators import approx, forecast, history, landing, monitoring, reports, spatial
 from forecourt.operators.flatten import (
@@ -191,7 +191,7 @@ def run_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def _registered(spark, data_dir, label):
     ws = new_workspace(spark, label)
     _load_all(spark, data_dir, ws)
-    name = f"fuel_prices_{ws.rsplit('-', 1)[-1]}"
+    name = f"station_prices_{ws.rsplit('-', 1)[-1]}"
     return ws, name, price_table.register_price_table(spark, f"{ws}/prices", name)
 
 
@@ -442,11 +442,11 @@ def run_retailer_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_snapshot_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.feed_candidates(_responses(spark, data_dir)).select("fetch_id", "snapshot_key")
+    return feeds.feed_candidates(_responses(spark, data_dir), stored_infix(_raw(spark, data_dir))).select("fetch_id", "snapshot_key")
 
 
 def run_skip_existing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    cand = feeds.feed_candidates(_responses(spark, data_dir)).select(
+    cand = feeds.feed_candidates(_responses(spark, data_dir), stored_infix(_raw(spark, data_dir))).select(
         "snapshot_key", "fetch_id", "run_ts", "source_pos"
     )
     kept = landing.skip_existing_snapshots(cand, landing.stored_keys(_raw(spark, data_dir)))
@@ -466,11 +466,11 @@ def run_write_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     resp, raw = _responses(spark, data_dir), _raw(spark, data_dir)
     landing_jobs.land_feeds(spark, resp, raw, f"{ws}/raw")
     landing_jobs.land_feeds(spark, resp, raw, f"{ws}/raw")
-    return landing_jobs.read_raw_snapshots(spark, f"{ws}/raw").select("snapshot_date", "retailer", "line")
+    return landing_jobs.read_raw_snapshots(spark, f"{ws}/raw", stored_infix(raw)).select("snapshot_date", "retailer", "line")
 
 
 def run_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    cand = feeds.feed_candidates(_responses(spark, data_dir))
+    cand = feeds.feed_candidates(_responses(spark, data_dir), stored_infix(_raw(spark, data_dir)))
     return landing.key_collisions(cand, _raw(spark, data_dir))
 
 
@@ -519,7 +519,7 @@ def run_build_station_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_assemble_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = _responses(spark, data_dir)
-    snaps = pages.assemble_snapshots(resp, pages.build_station_record(pages.page_records(resp)))
+    snaps = pages.assemble_snapshots(resp, pages.build_station_record(pages.page_records(resp)), stored_infix(_raw(spark, data_dir)))
     return snaps.select(
         "retailer",
         "last_updated",
@@ -555,11 +555,8 @@ def run_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fetch_log_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetch log's new snapshots, then load exactly those into prices."""
     ws = new_workspace(spark, "fetch_log_to_prices")
-    raw = _raw(spark, data_dir)
-    stored_at = latest_instant(raw, "modified_at") + timedelta(seconds=1)
     result = daily_chain.fetch_log_to_prices(
-        spark, _responses(spark, data_dir), raw, f"{ws}/raw", f"{ws}/prices", f"{ws}/state",
-        stored_at, seed_marks=tables.run_marks(spark, data_dir),
+        spark, _responses(spark, data_dir), _raw(spark, data_dir), f"{ws}/raw", f"{ws}/prices", f"{ws}/state"
     )
     return result.load.rows
 

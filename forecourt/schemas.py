@@ -7,9 +7,6 @@ from pyspark.sql import types as T
 # Top-level fuel codes kept by the flatten, in the order of the price columns.
 FUEL_CODES = ("B7", "E10", "E5", "SDV")
 
-# The constant infix between the retailer and the stamp in raw object keys.
-KEY_INFIX = "_fuel_prices_"
-
 LOCATION_TYPE = T.StructType(
     [
         T.StructField("latitude", T.StringType()),

@@ -73,8 +73,8 @@ def restamp_document(body: Column, stamp: Column) -> Column:
     return F.to_json(replaced)
 
 
-def feed_candidates(responses: DataFrame) -> DataFrame:
-    """Usable feed fetches with retailer, normalised stamp, key and document.
+def feed_candidates(responses: DataFrame, infix: str) -> DataFrame:
+    """Usable feed fetches with retailer, normalised stamp, key (with `infix`) and document.
 
     A fetch is usable when it passes, its body is one JSON object and its
     top-level stamp is a real day-first time; `stations` is not checked.
@@ -85,7 +85,7 @@ def feed_candidates(responses: DataFrame) -> DataFrame:
     )
     usable = parsed.where(F.col("doc_ok") & F.col("last_updated").isNotNull())
     return usable.withColumn("retailer", retailer_from_url(F.col("url"))).withColumn(
-        "snapshot_key", snapshot_key(F.col("retailer"), F.col("last_updated"))
+        "snapshot_key", snapshot_key(F.col("retailer"), F.col("last_updated"), infix)
     ).withColumn("document", restamp_document(F.col("body"), F.col("last_updated")))
 
 
@@ -157,7 +157,8 @@ normalized AS (
 ),
 candidates AS (
   SELECT *, """ + RETAILER_SQL.format(url="url") + """ AS retailer_key,
-    """ + RETAILER_SQL.format(url="url") + """ || '_fuel_prices_' || replace(normalized, ' ', 'T') || '.json'
+    """ + RETAILER_SQL.format(url="url") + """ || (SELECT any_value(regexp_extract(path, '^.*?(_[a-z]+_[a-z]+_)[0-9]{4}-', 1)) FROM raw_files
+       WHERE regexp_matches(path, '_[a-z]+_[a-z]+_[0-9]{4}-')) || replace(normalized, ' ', 'T') || '.json'
       AS snapshot_key
   FROM normalized
   WHERE """ + PASSING_FEEDS_WHERE_SQL + """ AND doc_ok AND normalized IS NOT NULL

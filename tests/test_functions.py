@@ -84,20 +84,20 @@ def test_retailer_from_url_keeps_the_landing_quirks(spark):
 
 def test_keys_and_site_ids(spark):
     df = spark.createDataFrame([("x", "2026-11-22 07:08:09")], "r string, t string")
-    assert df.select(snapshot_key(F.col("r"), F.col("t"))).first()[0] == "x_fuel_prices_2026-11-22T07:08:09.json"
+    assert df.select(snapshot_key(F.col("r"), F.col("t"), "_invented_infix_")).first()[0] == "x_invented_infix_2026-11-22T07:08:09.json"
     got = _one_col(
         spark,
         ["https://w.x.co.uk/stations/Oldtown", "https://w.x.co.uk/stations/Oldtown/", "https://w/s/Oldtown?src=list"],
         site_id_from_url,
     )
     assert got == ["Oldtown", "", "Oldtown?src=list"]
-    assert _one_col(spark, ["a_fuel_prices_2026.json", "run_marks.txt"], retailer_from_path) == ["a", "run_marks.txt"]
+    assert _one_col(spark, ["a_invented_infix_2026.json", "run_marks.txt"], retailer_from_path) == ["a", "run_marks.txt"]
 
 
 def test_key_time_is_utc_and_rejects_impossible_times(spark):
     got = _one_col(
         spark,
-        ["x_fuel_prices_2026-11-22T07:08:09.json", "x_fuel_prices_2026-11-31T07:08:09.json", "x.txt"],
+        ["x_invented_infix_2026-11-22T07:08:09.json", "x_invented_infix_2026-11-31T07:08:09.json", "x.txt"],
         lambda c: utc_wall_clock(key_time(c)),
     )
     assert got == ["2026-11-22 07:08:09", None, None]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt import runs
+from forecourt.functions.keys import stored_infix
 from forecourt.operators.flatten import to_price_rows
-from forecourt.plans import export, landing_jobs, price_table
+from forecourt.plans import daily_chain, export, landing_jobs, price_table
 from forecourt.plans.marks import MarkStore, latest_instant
 from forecourt.plans.workspace import new_workspace
 from forecourt.schemas import PRICE_COLUMNS
@@ -100,7 +102,7 @@ def test_feed_landing_is_once_only_and_keeps_documents(spark):
     assert first.select("snapshot_key").distinct().count() == n
     again = landing_jobs.land_feeds(spark, resp, raw, f"{ws}/raw")
     assert again.count() == 0
-    lines = landing_jobs.read_raw_snapshots(spark, f"{ws}/raw")
+    lines = landing_jobs.read_raw_snapshots(spark, f"{ws}/raw", stored_infix(raw))
     assert lines.count() == n
     assert all(":" not in f.split("/")[-1] for f in lines.inputFiles())
     bodies = {r.fetch_id: r.body for r in resp.select("fetch_id", "body").collect()}
@@ -156,3 +158,45 @@ def test_flatten_plan_has_no_shuffle_and_no_python(spark):
     plan = _all_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_daily_chain_loads_every_row_once_after_each_stop(spark, monkeypatch):
+    """Stopped after landing, then between the price write and the mark: reruns lose and repeat nothing."""
+    folder = data_dir("sf0.001")
+    responses, raw = tables.responses(spark, folder), tables.raw_files(spark, folder)
+    ws = new_workspace(spark, "test-chain")
+    places = (f"{ws}/raw", f"{ws}/prices", f"{ws}/state")
+    pages = landing_jobs.land_pages(spark, responses, raw, places[0])
+    feed_snapshots = landing_jobs.land_feeds(spark, responses, raw, places[0])
+    landed = pages.select("document").unionByName(feed_snapshots.select("document"))
+    want = spark_rows(
+        to_price_rows(scan_raw_json(landed.select(F.lit("x").alias("path"), F.lit(None).cast("timestamp").alias("modified_at"), F.col("document").alias("body")))),
+        PRICE_COLUMNS,
+    )
+    assert want
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(MarkStore, "append", stop)
+        with pytest.raises(KeyboardInterrupt):
+            daily_chain.fetch_log_to_prices(spark, responses, raw, *places)
+    for _ in range(2):
+        daily_chain.fetch_log_to_prices(spark, responses, raw, *places)
+        got = spark_rows(price_table.read_price_table(spark, places[1]), PRICE_COLUMNS)
+        assert diff(got, want) == ([], [])
+
+
+def test_a_backfilled_date_without_objects_is_emptied(spark):
+    folder = data_dir("sf0.001")
+    raw = tables.raw_files(spark, folder)
+    ws = new_workspace(spark, "test-emptied")
+    price_table.raw_to_prices(spark, raw, f"{ws}/prices", f"{ws}/state", latest_instant(raw, "modified_at"))
+    before = price_table.read_price_table(spark, f"{ws}/prices")
+    day = before.agg(F.min("last_updated_date")).first()[0]
+    others = before.where(F.col("last_updated_date") != day).count()
+    price_table.reprocess_dates(spark, raw.limit(0), f"{ws}/prices", f"{ws}/state", [day], token="gone")
+    after = price_table.read_price_table(spark, f"{ws}/prices")
+    assert after.where(F.col("last_updated_date") == day).count() == 0
+    assert after.count() == others
