@@ -186,8 +186,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and that overlap none of those have the kind `address` or `number`. A null
     text has none. Repeated rows give a row each; other columns are kept.
     """
-    judged = candidates(docs.withColumn("text", F.coalesce("text", F.lit(""))))
-    learned = train(written(judged.select(F.inline("wide")).select("confirmed", "features"), "wide-candidates"))
+    judged = written(candidates(docs.withColumn("text", F.coalesce("text", F.lit("")))), "judged-candidates")
+    learned = train(judged.select(F.inline("wide")).select("confirmed", "features"))
     more = F.array().cast("array<struct<start:int,end:int,kind:string>>")
     if learned:
         model, least = learned
