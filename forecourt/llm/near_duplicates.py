@@ -12,7 +12,7 @@ confirmed on their full shingle sets.
 
 Equal sets are one node. A posting list of n nodes gives n - 1 pairs with its
 most central node, the hub, first. After that, only nodes unlike the hub meet
-others of the list, and of those only the ones that may be similar by what both
+others of the list, and of those only the ones that share enough of what both
 differ in from the hub. Pairs linked to the same hub are skipped. A large group
 of texts that are just below the threshold still gives many such pairs.
 
@@ -41,6 +41,8 @@ MIN_COLLISIONS = 42
 #: Signature bits (one per coordinate) in which pairs of later passes may differ:
 #: at the similarity above about 5 do, with a deviation of 2.
 MAX_BIT_DISTANCE = 16
+#: Similar sets differ in at most this share of the sum of their sizes (and a rounding error).
+_FAR = (100 - MIN_SIMILARITY_PCT) / (100 + MIN_SIMILARITY_PCT) + 1e-9
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK = 1 << 14
@@ -248,38 +250,50 @@ def _far_pairs(postings: DataFrame, hubs: DataFrame, placed: DataFrame, stars: D
 def _sharing_differences(stars: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs around one hub that may be similar although one of them isn't similar to the hub.
 
-    Take any set as centre. When x and y share no difference from it, all their
-    differences keep them apart, so they are at least as far from each other as
-    x is from the centre. The centre here is the hub's set, corrected by the
-    differences that most of its surroundings share. So a node that is not
-    similar to the hub meets only nodes that share its remaining differences,
-    and the node with the fewest of them.
+    The sets around a hub are told apart by their differences from a common
+    centre: the hub's set, with every change that most of them share. Two sets
+    with d and e differences, c of them common, differ in d + e - 2c shingles,
+    and similar sets in at most `_FAR` of both sizes. So c has a least value, and
+    the rarest of the common differences stands early enough in both lists,
+    sorted by how often each occurs, for that many to follow. The smaller list
+    needs only the first half of what the larger one does.
 
-    A similar pair differs in at most 15/85 of either set's size, so a node with
-    d differences shares all but that many of them, and one of any that many and
-    one more: the rarest ones are compared.
+    Sets that are similar without a common difference are both similar to the
+    set with the fewest differences, which therefore meets all others.
     """
     around = stars.join(stars.where("not similar").select("b").distinct(), "b").join(
         placed.select(F.col("node").alias("a"), "component"), "a"
     )
     around = written(around, "surroundings")
     sizes = around.groupBy("b").agg(F.count("*").alias("around"))
+    usual = around.select("b", F.explode("differences").alias("shingle")).groupBy("b", "shingle").agg(F.count("*").alias("n"))
+    usual = usual.join(sizes, "b").where("2 * n > around").groupBy("b").agg(F.collect_list("shingle").alias("usual"))
+    around = around.join(usual, "b", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    around = around.withColumn(
+        "differences", F.concat(F.array_except("differences", "usual"), F.array_except("usual", "differences"))
+    ).drop("usual")
+    around = written(around.withColumn("d", F.size("differences")), "differences")
     each = around.select("b", "a", F.explode("differences").alias("shingle"))
-    kept = each.groupBy("b", "shingle").agg(F.count("*").alias("n")).join(sizes, "b").where("2 * n <= around")
-    left = each.join(kept, ["b", "shingle"]).groupBy("b", "a").agg(
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rarest")
+    often = each.groupBy("b", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = each.join(often, ["b", "shingle"]).groupBy("b", "a").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")
     )
-    around = written(around.drop("differences").join(left, ["b", "a"], "left"), "differences")
-    fewest = around.groupBy("b").agg(
-        F.min(F.struct(F.coalesce(F.size("rarest"), F.lit(0)).alias("n"), "a"))["a"].alias("other")
+    # Differences of one set alone are the rarest: they stand before the shared ones.
+    posted = (
+        around.drop("differences").join(ranked, ["b", "a"])
+        .select("*", F.posexplode("shared").alias("k", "r"))
+        .select("b", "a", "d", "size", "similar", "component", F.col("r.shingle").alias("shingle"), (F.size("shared") - F.col("k")).alias("left"))
+        .where(F.col("d") - F.col("left") <= F.col("size") * (100 - MIN_SIMILARITY_PCT) / MIN_SIMILARITY_PCT)
     )
-    most = F.floor(F.col("size") * (100 - MIN_SIMILARITY_PCT) / MIN_SIMILARITY_PCT).cast("int") + 1
-    posted = around.select(
-        "b", "a", "similar", "component", F.explode(F.slice("rarest", F.lit(1), most)).alias("r")
-    ).where("r.n > 1").select("b", "a", "similar", "component", F.col("r.shingle").alias("shingle"))
-    unlike = posted.where("not similar").select(
-        "b", "shingle", F.col("a").alias("other"), F.col("component").alias("other_component")
+    smaller = posted.where(2 * (F.col("d") - F.col("left")) <= F.col("size") * (100 - MIN_SIMILARITY_PCT) / MIN_SIMILARITY_PCT)
+    smaller = smaller.select("b", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("a", "d", "size", "similar", "component", "left")])
+    least = F.col("d") + F.col("other_d") - _FAR * (F.col("size") + F.col("other_size"))
+    met = posted.join(smaller, ["b", "shingle"]).where(
+        (F.struct("other_d", "other_a") < F.struct("d", "a"))
+        & (F.col("component") != F.col("other_component"))
+        & ~(F.col("similar") & F.col("other_similar"))
+        & (2 * F.least("left", "other_left") >= least)
     )
-    met = posted.join(unlike, ["b", "shingle"]).where("component <> other_component and (similar or a < other)")
-    central = around.where("not similar").join(fewest, "b").where("a <> other")
-    return met.select("a", F.col("other").alias("b")).union(central.select("a", F.col("other").alias("b")))
+    fewest = around.groupBy("b").agg(F.min(F.struct("d", "a", "component")).alias("f"))
+    central = around.join(fewest, "b").where("component <> f.component").select("a", F.col("f.a").alias("b"))
+    return met.select("a", F.col("other_a").alias("b")).union(central)
