@@ -52,10 +52,10 @@ def strict_spans(text: Column) -> Column:
     parts = lambda s: F.split(s["match"], r"\.")
     small = lambda s: F.forall(parts(s), lambda p: F.length(F.ltrim(p, F.lit("0"))).between(0, 3) & (F.right(p, F.lit(3)).cast("int") <= 255))
     return F.concat(
-        find_spans(text, "email", EMAIL),
-        F.filter(find_spans(text, "ip", IP), small),
-        F.filter(find_spans(text, "card", CARD), lambda s: n_digits(s["match"]).between(12, 19) & _luhn(s["match"])),
-        F.filter(find_spans(text, "phone", PHONE), lambda s: n_digits(s["match"]).between(9, 15)),
+        find_spans(text, "email", EMAIL, sign="@"),
+        F.filter(find_spans(text, "ip", IP, sign=r"[0-9]\.[0-9]"), small),
+        F.filter(find_spans(text, "card", CARD, sign="[0-9]"), lambda s: n_digits(s["match"]).between(12, 19) & _luhn(s["match"])),
+        F.filter(find_spans(text, "phone", PHONE, sign=r"\+[0-9]"), lambda s: n_digits(s["match"]).between(9, 15)),
     )
 
 
@@ -116,8 +116,8 @@ def candidates(docs: DataFrame) -> DataFrame:
         docs,
         strict=strict_spans(F.col("text")),
         proposed=F.concat(
-            find_spans(F.col("text"), "address", ADDRESS_LIKE, CONTEXT_CHARS),
-            find_spans(F.col("text"), "number", NUMBER_LIKE, CONTEXT_CHARS),
+            find_spans(F.col("text"), "address", ADDRESS_LIKE, CONTEXT_CHARS, sign=r"@|\((?:at|AT)\)"),
+            find_spans(F.col("text"), "number", NUMBER_LIKE, CONTEXT_CHARS, sign="[0-9]"),
         ),
     )
     wide = F.transform(

@@ -34,7 +34,7 @@ LIVE_OWNERS = 1
 def _candidates(text: Column) -> Column:
     value = lambda s: F.regexp_extract(s["match"], ASSIGN, 1)
     return F.concat(
-        F.filter(find_spans(text, "assign", ASSIGN), lambda s: F.length(value(s)) >= MIN_ASSIGNED),
+        F.filter(find_spans(text, "assign", ASSIGN, sign="[:=]"), lambda s: F.length(value(s)) >= MIN_ASSIGNED),
         find_spans(text, "access", ACCESS),
         find_spans(text, "hex", HEX),
         find_spans(text, "provider", PROVIDER),

@@ -49,23 +49,27 @@ def scan(items: Column, first: Column, result_type: str, step: Callable[[Column,
     return F.transform(F.array(items), over)[0]
 
 
-def find_spans(text: Column, kind: str, pattern: str, context: int = 0) -> Column:
+def find_spans(text: Column, kind: str, pattern: str, context: int = 0, sign: str | None = None) -> Column:
     """Leftmost matches that don't overlap, as an array of (start, end, kind, match, before, after).
 
     `before` and `after` have up to `context` characters around the match, but
-    none of the neighbouring matches.
+    none of the neighbouring matches. `sign` is a cheaper pattern that every
+    match contains: texts without it aren't searched for the costly one.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    # The last piece, after the last match, meets a null match.
-    pairs = F.zip_with(
-        between, found, lambda b, m: F.struct(F.length(b).alias("gap"), F.right(b, F.lit(context)).alias("before"), m.alias("match"))
-    )
-    if context:
-        following = F.transform(F.slice(between, F.lit(2), F.size(between)), lambda b: F.left(b, F.lit(context)))
-    else:
-        following = F.array().cast("array<string>")
-    items = F.zip_with(pairs, following, lambda pair, after: F.struct(pair.alias("pair"), F.coalesce(after, F.lit("")).alias("after")))
+    searched = text if sign is None else F.when(text.rlike(sign), text).otherwise("")
+
+    def placed(found: Column) -> Column:
+        between = F.split(text, pattern, -1)
+        # The last piece, after the last match, meets a null match.
+        pairs = F.zip_with(
+            between, found, lambda b, m: F.struct(F.length(b).alias("gap"), F.right(b, F.lit(context)).alias("before"), m.alias("match"))
+        )
+        if context:
+            following = F.transform(F.slice(between, F.lit(2), F.size(between)), lambda b: F.left(b, F.lit(context)))
+        else:
+            following = F.array().cast("array<string>")
+        items = F.zip_with(pairs, following, lambda pair, after: F.struct(pair.alias("pair"), F.coalesce(after, F.lit("")).alias("after")))
+        return scan(F.filter(items, lambda item: item["pair"]["match"].isNotNull()), F.lit(0), SPAN, place)
 
     def place(at: Column, item: Column) -> tuple[Column, Column]:
         pair = item["pair"]
@@ -76,7 +80,9 @@ def find_spans(text: Column, kind: str, pattern: str, context: int = 0) -> Colum
             pair["match"].alias("match"), pair["before"].alias("before"), item["after"].alias("after"),
         )
 
-    return scan(F.filter(items, lambda item: item["pair"]["match"].isNotNull()), F.lit(0), SPAN, place)
+    # As a lambda's argument the matches are found once; only texts that have any are split.
+    found = F.array(F.regexp_extract_all(searched, F.lit(pattern), F.lit(0)))
+    return F.transform(found, lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(F.array().cast(f"array<{SPAN}>")))[0]
 
 
 def n_digits(match: Column) -> Column:
