@@ -2,8 +2,7 @@
 
 The forecast for the day after a station's last observed day is its last
 price moved by a blend of two trends over the trailing week: the station's own
-mean day-over-day change and the national median price's mean day-over-day
-change. Stations with little history lean on the national trend. All inputs
+mean day-over-day change and that of all stations seen on both days. Stations with little history lean on the national trend. All inputs
 are station-day rows; everything runs as windows per station and a small
 national aggregate per day.
 """
@@ -13,32 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.quantiles import exact_median
 from forecourt.operators.station_days import fuel_values
 
 FORECAST_FUELS = ("E10", "B7")
 TREND_DAYS = 7
-OWN_WEIGHT_FULL = 0.5
+OWN_WEIGHT_FULL = 0.2
 
 
-def national_trend(values: DataFrame) -> DataFrame:
-    """Per fuel and day: national median and its mean daily change over the trailing week."""
-    med = exact_median(values, ["fuel", "last_updated_date"], "price", "national_median")
+def national_trend(changes: DataFrame) -> DataFrame:
+    """Per fuel and day: the mean daily change over the trailing week.
+
+    `changes` has fuel, last_updated_date and change, the station's change since
+    the day before (null if it wasn't seen then). Only stations seen on both days
+    count, so the trend doesn't move when other stations report.
+    """
+    daily = changes.groupBy("fuel", "last_updated_date").agg(F.avg("change").alias("change"))
     day = F.datediff("last_updated_date", F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("fuel").orderBy(day)
-    med = med.withColumn("prev", F.lag("national_median").over(w)).withColumn(
-        "prev_day", F.lag(day).over(w)
-    )
-    med = med.withColumn(
-        "change",
-        F.when(day - F.col("prev_day") == 1, F.col("national_median") - F.col("prev")),
-    )
-    trailing = w.rangeBetween(-(TREND_DAYS - 1), 0)
-    return med.select(
-        "fuel",
-        "last_updated_date",
-        "national_median",
-        F.coalesce(F.avg("change").over(trailing), F.lit(0.0)).alias("national_trend"),
+    trailing = Window.partitionBy("fuel").orderBy(day).rangeBetween(-(TREND_DAYS - 1), 0)
+    return daily.select(
+        "fuel", "last_updated_date", F.coalesce(F.avg("change").over(trailing), F.lit(0.0)).alias("national_trend")
     )
 
 
@@ -93,7 +85,7 @@ def forecast_station_prices(station_days: DataFrame, low=50.0, high=400.0) -> Da
             F.col("last_updated_date"),
         ).alias("s")
     ).select("retailer", "site_id", "fuel", "s.*")
-    nat = national_trend(own.select("fuel", "last_updated_date", "price"))
+    nat = national_trend(own.select("fuel", "last_updated_date", "change"))
     joined = last.join(nat, ["fuel", "last_updated_date"], "left")
     return joined.select(
         "retailer",
@@ -119,7 +111,7 @@ def forecast_accuracy(station_days: DataFrame, low=50.0, high=400.0) -> DataFram
     trend blend can be judged against the naive forecast.
     """
     own = _trended(station_days, low, high)
-    nat = national_trend(own.select("fuel", "last_updated_date", "price"))
+    nat = national_trend(own.select("fuel", "last_updated_date", "change"))
     scored = (
         own.where(F.col("next_seen") == F.col("next_day"))
         .join(nat, ["fuel", "last_updated_date"], "left")

@@ -276,3 +276,14 @@ def test_exact_median_inside_a_wide_window_of_distinct_values(spark):
         n = len(vals)
         want = vals[n // 2] if n % 2 else vals[n // 2 - 1] + (vals[n // 2] - vals[n // 2 - 1]) * 0.5
         assert math.isclose(got[g], want), (g, got[g], want)
+
+
+def test_national_trend_ignores_who_reports(spark):
+    from forecourt.operators.forecast import national_trend
+
+    # Made up: a station without an earlier day joins on the 2nd; the one seen on both days rises by 1.
+    rows = [("E10", "2026-01-01", None), ("E10", "2026-01-02", 1.0), ("E10", "2026-01-02", None)]
+    changes = spark.createDataFrame(rows, "fuel string, day string, change double").select(
+        "fuel", F.col("day").cast("date").alias("last_updated_date"), "change"
+    )
+    assert [r.national_trend for r in national_trend(changes).orderBy("last_updated_date").collect()] == [0.0, 1.0]
