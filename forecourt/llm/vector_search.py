@@ -2,10 +2,13 @@
 
 Each block of vectors keeps one sorted array per random projection. A query
 opens a window around its own value in every array and counts how often a
-vector falls into the windows. The windows widen together (virtual rehashing)
-until enough vectors collide with the query in at least `MIN_COLLISIONS`
-projections; those are verified with their exact cosine. Queries go to all
-blocks, and the best of each block are merged.
+vector falls into the windows. Vectors that collide with the query in at least
+`MIN_COLLISIONS` projections are verified with their exact cosine. The windows
+widen together (virtual rehashing) until they reach `REACH` times as far as the
+k-th best verified vector. A vector's projection differs from the query's by
+about its distance, so whatever is nearer than that one has then collided too,
+however many vectors a block has. Queries go to all blocks, and the best of each
+block are merged.
 
 Equal vectors are searched once and stand for all their rows.
 """
@@ -24,9 +27,10 @@ from forecourt.llm.tables import written
 
 PROJECTIONS = 48
 MIN_COLLISIONS = 30
-#: The windows widen until this share of a block, and this many vectors at least, are verified.
-VERIFIED_SHARE = 0.05
-VERIFIED = 500
+#: A window of this many distances to each side holds 80 % of a vector's projections;
+#: fewer than MIN_COLLISIONS of PROJECTIONS are then inside once in about 700 vectors.
+REACH = 1.2816
+NARROWEST = 0.25
 BLOCK_VECTORS = 16_384
 QUERY_VECTORS = 1_024
 
@@ -37,24 +41,27 @@ class Block:
     def __init__(self, vectors: np.ndarray) -> None:
         lines = np.random.Generator(np.random.PCG64(11)).normal(size=(PROJECTIONS, vectors.shape[1]))
         self._lines, self._vectors = lines, vectors
-        self._width = 0.25
+        self._width = NARROWEST
         values = lines @ vectors.T
         self._order = np.argsort(values, axis=1)
         self._values = np.take_along_axis(values, self._order, axis=1)
 
     def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k best verified vectors."""
-        n, at = len(self._vectors), self._lines @ query
-        enough, width = min(n, max(VERIFIED, int(VERIFIED_SHARE * n))), self._width
+        n, at, width = len(self._vectors), self._lines @ query, self._width
         while True:
             inside = [o[np.searchsorted(v, a - width) : np.searchsorted(v, a + width, "right")] for o, v, a in zip(self._order, self._values, at, strict=True)]
             found = np.flatnonzero(np.bincount(np.concatenate(inside), minlength=n) >= MIN_COLLISIONS)
-            if len(found) >= enough:
+            if len(found) < min(n, k):
+                width *= 1.2
+                continue
+            cosines = self._vectors[found] @ query
+            best = np.argsort(-cosines, kind="stable")[:k]
+            needed = max(NARROWEST, REACH * np.sqrt(max(0.0, 2 - 2 * cosines[best[-1]])))
+            if len(found) == n or width >= needed:
                 break
-            width *= 1.2
-        self._width = width / 1.2  # the next query likely needs a similar width
-        cosines = self._vectors[found] @ query
-        best = np.argsort(-cosines, kind="stable")[:k]
+            width = needed
+        self._width = needed  # the next query likely needs a similar width
         return found[best], cosines[best]
 
 
