@@ -20,9 +20,16 @@ from forecourt.sources.raw_zone import evaluate_once
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "(?<![0-9a-f])[0-9a-f]{32,}"
-#: Prefixes of common providers' tokens, signed web tokens, and the head of a private key.
+#: Prefixes of common providers' tokens, and signed web tokens.
 PROVIDER = r"(?<![A-Za-z0-9])(?:gh[opsu]_|glpat-|xox[abp]-|sk_live_|AIza|eyJ[A-Za-z0-9_-]{8,}\.)[A-Za-z0-9_.-]{16,}"
-PRIVATE = "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+#: What stands between the lines of a key, also of one quoted in code.
+_BREAK = r"""(?:\\[nrt]|[\s\\"'+,>#*|])*+"""
+#: A private key from its first line to its last one, or as far as it goes. Without a key, the first line alone.
+PRIVATE = (
+    r"-----BEGIN [A-Z\x20]{0,30}PRIVATE KEY-----"
+    rf"(?:(?:{_BREAK}[A-Za-z-]{{2,40}}:\x20[^\n\r\\\"]{{1,200}})*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]*+{_BREAK}(?:-----END [A-Z\x20]{{0,30}}PRIVATE KEY-----|\z))?)?"
+)
 
 KINDS = ("assign", "access", "hex")
 MORE_KINDS = ("provider", "private")
@@ -43,8 +50,10 @@ def _candidates(text: Column) -> Column:
 
 
 def _hash(span: Column) -> Column:
-    """The hash of the secret itself, without the name that it is assigned to."""
-    return F.sha2(F.when(span["kind"] == "assign", F.regexp_extract(span["match"], ASSIGN, 1)).otherwise(span["match"]), 256)
+    """The hash of the secret itself, without the name that it is assigned to or the way that a key is broken into lines."""
+    key = F.regexp_replace(span["match"], r"-----END.*|\\[nrt]|[^A-Za-z0-9+/=]", "")
+    secret = F.when(span["kind"] == "assign", F.regexp_extract(span["match"], ASSIGN, 1)).when(span["kind"] == "private", key)
+    return F.sha2(secret.otherwise(span["match"]), 256)
 
 
 def scan_secrets(docs: DataFrame, owner: str = "owner", repository: str = "repository") -> DataFrame:
