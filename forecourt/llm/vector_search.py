@@ -50,13 +50,19 @@ class Block:
         """Positions and cosines of the k best verified vectors."""
         n, at, width = len(self._vectors), self._lines @ query, self._width
         while True:
-            inside = [o[np.searchsorted(v, a - width) : np.searchsorted(v, a + width, "right")] for o, v, a in zip(self._order, self._values, at, strict=True)]
-            found = np.flatnonzero(np.bincount(np.concatenate(inside), minlength=n) >= MIN_COLLISIONS)
+            windows = [(o, np.searchsorted(v, a - width), np.searchsorted(v, a + width, "right")) for o, v, a in zip(self._order, self._values, at, strict=True)]
+            if 2 * sum(end - begin for _, begin, end in windows) < PROJECTIONS * n:
+                collisions = np.bincount(np.concatenate([o[begin:end] for o, begin, end in windows]), minlength=n)
+            else:  # fewer lie outside the windows, so those are counted
+                outside = [part for o, begin, end in windows for part in (o[:begin], o[end:])]
+                collisions = PROJECTIONS - np.bincount(np.concatenate(outside), minlength=n)
+            found = np.flatnonzero(collisions >= MIN_COLLISIONS)
             if len(found) < min(n, k):
                 width *= 1.2
                 continue
             cosines = self._vectors[found] @ query
-            best = np.argsort(-cosines, kind="stable")[:k]
+            best = np.argpartition(-cosines, min(n, k) - 1)[:k]
+            best = best[np.argsort(-cosines[best], kind="stable")]
             needed = max(NARROWEST, REACH * np.sqrt(max(0.0, 2 - 2 * cosines[best[-1]])))
             if len(found) == n or width >= needed:
                 break
