@@ -2,10 +2,15 @@
 
 E-mail and IP addresses, card and phone numbers of strict form always count.
 Beside them, generators with high recall propose everything that looks like an
-address or a longer number. Gradient-boosted trees score these candidates by
-their format and by the characters around them. They learn from the candidates
-that the strict forms confirm, and the score from which a candidate is taken is
-calibrated on held-out candidates for `MIN_PRECISION`.
+address or a longer number. Gradient-boosted trees find those of other forms
+among them, such as national phone numbers and addresses written name(at)host.
+
+The trees learn from candidates with a known answer: strict e-mail addresses and
+phone numbers, numbers that a word before them names, dates and the like. They
+don't see what made the answer known. A phone number loses its country code, an
+address its way of writing @, and the words before are left out, so that a
+number of another form is judged like its strict equal. The score from which a
+candidate is taken is calibrated on held-out candidates for `MIN_PRECISION`.
 
 The trees become one SQL expression, so that texts are judged in place.
 """
@@ -36,8 +41,22 @@ KINDS = ("email", "ip", "card", "phone")
 MIN_PRECISION = 0.99
 #: The trees learn from at most about this many candidates.
 TRAINING_CANDIDATES = 20_000
-CONTEXT_CHARS = 12
-FEATURES = ("length", "digits", "letters", "dots", "dashes", "spaces", "signs", "first_group", "groups", "marked", "labelled", "digits_before", "digits_after")
+CONTEXT_CHARS = 24
+FEATURES = ("address", "host", "name", "digits", "groups", "first_group", "last_group", "dots", "slashes")
+#: Words that name the number after them.
+PERSONAL_WORD = r"(?i)\b(?:phone|telephone|tel|telefon|mobile|mobil|cell|call|fax)(?:\x20(?:no|nr|number|us|me))?[^\p{L}0-9]{0,4}$"
+OTHER_WORD = r"(?i)\b(?:order|invoice|isbn|issn|ref|reference|version|id|page|pages|serial|part|model|account|batch|case|doi|sku)(?:\x20(?:no|nr|number))?[^\p{L}0-9]{0,4}$"
+#: Dates, spans of years, decimals and amounts with a fraction.
+_YEAR = "(?:19|20)[0-9]{2}"
+OTHER_NUMBER = rf"^(?:{_YEAR}([-/.\x20])[0-9]{{1,2}}\1[0-9]{{1,2}}(?:\x20.*)?|[0-9]{{1,2}}([-/.\x20])[0-9]{{1,2}}\2{_YEAR}|{_YEAR}\x20?[-/]\x20?{_YEAR}|[0-9]+\.[0-9]+)$"
+#: Known not to be personal, so that the trees also have such examples where texts have none.
+OTHER_EXAMPLES = {
+    "address": ("user@localhost", "f(at)x", "3@4.5", "x1@y2"),
+    "number": (
+        "2024-05-17", "17.05.2024", "1999-2003", "3.14159265", "12345678", "123456789", "1234567890", "12345678901", "123456789012",
+        "1 000 000", "10 000 000", "100 000 000", "1 000 000 000", "1 2 3 4 5 6 7", "10 20 30 40 50 60", "2001 2002 2003", "12/34/56/78",
+    ),
+}
 
 
 def _luhn(match: Column) -> Column:
@@ -60,24 +79,44 @@ def strict_spans(text: Column) -> Column:
 
 
 def _features(span: Column) -> Column:
-    match, before, after = span["match"], span["before"], span["after"]
-    count = lambda characters: F.length(match) - F.length(F.regexp_replace(match, characters, ""))
+    """Numbers that describe a candidate, without what sets strict forms apart."""
+    is_address = span["kind"] == "address"
+    # Without the country code, and the 0 that may stand in its place.
+    number = F.regexp_replace(span["match"], r"^\(?(?:\+|00)(?:[0-9]{1,3}(?![0-9]))?[^0-9]*|^\(", "")
+    number = F.regexp_replace(number, "^0", "")
+    groups = F.filter(F.split(number, "[^0-9]+"), lambda g: g != "")
+    address = F.regexp_replace(span["match"], r"\((?:at|AT)\)", "@")
     values = {
-        "length": F.length(match),
-        "digits": count("[0-9]"),
-        "letters": count("[A-Za-z]"),
-        "dots": count(r"\."),
-        "dashes": count("-"),
-        "spaces": count(" "),
-        "signs": count("[@+()/]"),
-        "first_group": F.length(F.regexp_extract(match, "[0-9]+", 0)),
-        "groups": F.size(F.split(match, "[^0-9A-Za-z]+")),
-        "marked": match.rlike("^[+(]").cast("int"),
-        "labelled": before.rlike("(?i)mail|phone|tel|call|card|ip|fax|contact").cast("int"),
-        "digits_before": n_digits(before),
-        "digits_after": n_digits(after),
+        "address": is_address,
+        "host": is_address & address.rlike(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![A-Za-z0-9])"),
+        "name": is_address & address.rlike("^[A-Za-z][A-Za-z0-9._%+-]*@"),
+        "digits": F.when(~is_address, n_digits(number)),
+        "groups": F.when(~is_address, F.size(groups)),
+        "first_group": F.when(~is_address, F.length(F.get(groups, F.lit(0)))),
+        "last_group": F.when(~is_address, F.length(F.element_at(groups, -1))),
+        "dots": ~is_address & number.contains("."),
+        "slashes": ~is_address & number.contains("/"),
     }
-    return F.struct(*[values[name].cast("double").alias(name) for name in FEATURES])
+    return F.struct(*[F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES])
+
+
+def _answer(span: Column) -> Column:
+    """Whether a candidate is personal data, as far as its strict form or the word before it tells; else null."""
+    match, confirmed = span["match"], span["confirmed"]
+    named = span["before"].rlike(PERSONAL_WORD) & n_digits(match).between(7, 15)
+    number = (
+        F.when(confirmed, F.when(match.rlike(r"^\(?\+"), True))
+        .when(_only_strict(span), None)
+        .when(named, True)
+        .when(span["before"].rlike(OTHER_WORD) | match.rlike(OTHER_NUMBER) | (n_digits(match) < 7), False)
+    )
+    return F.when(span["kind"] == "address", F.when(match.contains("@"), confirmed)).otherwise(number)
+
+
+def _only_strict(span: Column) -> Column:
+    """Whether the strict forms alone decide: addresses with @, IP addresses, and numbers as long as a card's."""
+    long = (n_digits(span["match"]) >= 13) & ~span["match"].rlike("^00")
+    return F.when(span["kind"] == "address", span["match"].contains("@")).otherwise(long | span["match"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"))
 
 
 def _confirmed(proposed: Column, strict: Column) -> Column:
@@ -111,7 +150,7 @@ def _confirmed(proposed: Column, strict: Column) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Add `strict`, and `wide`: the proposed spans with features and whether a strict span confirms them."""
+    """Add `strict`, and `wide`: the proposed spans with features, the known answer or null, and whether the trees may add them."""
     found = evaluate_once(
         docs,
         strict=strict_spans(F.col("text")),
@@ -126,7 +165,8 @@ def candidates(docs: DataFrame) -> DataFrame:
             s["start"].alias("start"),
             s["end"].alias("end"),
             s["kind"].alias("kind"),
-            s["confirmed"].alias("confirmed"),
+            _answer(s).alias("answer"),
+            (~s["confirmed"] & ~_only_strict(s) & F.coalesce(_answer(s), F.lit(True))).alias("open"),
             _features(s).alias("features"),
         ),
     )
@@ -153,29 +193,38 @@ def score(model: GBTClassificationModel, features: Column) -> Column:
     return total
 
 
+def _other_examples(wide: DataFrame) -> DataFrame:
+    """The features of OTHER_EXAMPLES."""
+    spans = [F.struct(F.lit(kind).alias("kind"), F.lit(match).alias("match")) for kind, matches in OTHER_EXAMPLES.items() for match in matches]
+    return wide.sparkSession.range(1).select(F.explode(F.array(*spans)).alias("span")).select(_features(F.col("span")).alias("features"))
+
+
 def train(wide: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Trees and the calibrated least score, from the columns confirmed and features.
+    """Trees and the calibrated least score, from the columns answer, features and held_out.
 
-    None if the candidates are all confirmed or all not: there is nothing to learn.
+    Equal candidates are one row with their number as its weight. None if no
+    candidate is known to be personal: there is nothing to learn.
     """
-    n = wide.groupBy("confirmed").count().collect()
-    if len(n) < 2:
-        return None
-    rows = wide.select(F.col("confirmed").cast("double").alias("label"), "features.*", F.xxhash64("features").alias("draw"))
-    share = min(1.0, TRAINING_CANDIDATES / sum(r["count"] for r in n))
-    rows = written(rows.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003), "training-candidates")
-    held_out = F.pmod(F.col("draw"), F.lit(5)) == 0
+    share = min(1.0, TRAINING_CANDIDATES / max(1, wide.count()))
+    drawn = F.pmod(F.xxhash64("features"), F.lit(1_000_003)) < share * 1_000_003
+    known = wide.where("answer is not null").where(drawn).groupBy("features", "answer", "held_out").agg(F.count("*").alias("n"))
+    others = _other_examples(wide).select("features", F.lit(False).alias("answer"), F.explode(F.array(F.lit(False), F.lit(True))).alias("held_out"), F.lit(1).alias("n"))
+    rows = written(
+        known.unionByName(others).select(F.col("answer").cast("double").alias("label"), "features.*", "held_out", F.col("n").cast("double").alias("n")),
+        "training-candidates",
+    )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
-    learn = vectors.transform(rows.where(~held_out)).coalesce(4)
+    learn = vectors.transform(rows.where("not held_out")).coalesce(4)
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(learn)
-    scored = rows.where(held_out).select("label", F.round(score(model, F.struct(*FEATURES)), 2).alias("score"))
-    right, taken, least = 0.0, 0, float("inf")
-    for r in scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
-        right, taken = right + r["right"], taken + r["n"]
-        if right >= MIN_PRECISION * taken:
-            least = r["score"]
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=1).fit(learn)
+    scored = rows.where("held_out").select("label", "n", F.round(score(model, F.struct(*FEATURES)), 2).alias("score"))
+    least = float("inf")
+    # Each score must hold by itself: many sure candidates above don't make up for doubtful ones.
+    for r in scored.groupBy("score").agg((F.sum(F.col("label") * F.col("n")) / F.sum("n")).alias("right")).orderBy(F.desc("score")).collect():
+        if r["right"] < MIN_PRECISION:
+            break
+        least = r["score"]
     return model, least
 
 
@@ -187,11 +236,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text has none. Repeated rows give a row each; other columns are kept.
     """
     judged = written(candidates(docs.withColumn("text", F.coalesce("text", F.lit("")))), "judged-candidates")
-    learned = train(judged.select(F.inline("wide")).select("confirmed", "features"))
+    each = judged.select(F.xxhash64("text").alias("text_hash"), F.inline("wide"))
+    learned = train(each.select("answer", "features", (F.pmod(F.xxhash64("text_hash", "start"), F.lit(5)) == 0).alias("held_out")))
     more = F.array().cast("array<struct<start:int,end:int,kind:string>>")
     if learned:
         model, least = learned
-        taken = F.filter("wide", lambda s: ~s["confirmed"] & (F.round(score(model, s["features"]), 2) >= least))
+        taken = F.filter("wide", lambda s: s["open"] & (F.round(score(model, s["features"]), 2) >= least))
         more = F.transform(taken, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return judged.withColumn("found", in_order(F.concat("strict", more), (*KINDS, "address", "number"))).drop("strict", "wide")
 
