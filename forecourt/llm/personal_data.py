@@ -11,6 +11,7 @@ don't see what made the answer known. A phone number loses its country code, an
 address its way of writing @, and the words before are left out, so that a
 number of another form is judged like its strict equal. The score from which a
 candidate is taken is calibrated on held-out candidates for `MIN_PRECISION`.
+Candidates count by their features, of which there are few, so all are used.
 
 The trees become one SQL expression, so that texts are judged in place.
 """
@@ -39,8 +40,6 @@ NUMBER_LIKE = r"(?<![0-9A-Za-z])[+(]?[0-9][0-9().\x20/-]{5,30}[0-9](?![0-9A-Za-z
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_PRECISION = 0.99
-#: The trees learn from at most about this many candidates.
-TRAINING_CANDIDATES = 20_000
 CONTEXT_CHARS = 24
 FEATURES = ("address", "host", "name", "digits", "groups", "first_group", "last_group", "dots", "slashes")
 #: Words that name the number after them.
@@ -205,9 +204,7 @@ def train(wide: DataFrame) -> tuple[GBTClassificationModel, float] | None:
     Equal candidates are one row with their number as its weight. None if no
     candidate is known to be personal: there is nothing to learn.
     """
-    share = min(1.0, TRAINING_CANDIDATES / max(1, wide.count()))
-    drawn = F.pmod(F.xxhash64("features"), F.lit(1_000_003)) < share * 1_000_003
-    known = wide.where("answer is not null").where(drawn).groupBy("features", "answer", "held_out").agg(F.count("*").alias("n"))
+    known = wide.where("answer is not null").groupBy("features", "answer", "held_out").agg(F.count("*").alias("n"))
     others = _other_examples(wide).select("features", F.lit(False).alias("answer"), F.explode(F.array(F.lit(False), F.lit(True))).alias("held_out"), F.lit(1).alias("n"))
     rows = written(
         known.unionByName(others).select(F.col("answer").cast("double").alias("label"), "features.*", "held_out", F.col("n").cast("double").alias("n")),
