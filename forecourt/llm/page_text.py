@@ -7,8 +7,9 @@ becomes a repeated group, what some pages lack becomes an optional group.
 Pages reduce to their folded streams first, and a host has few different ones,
 so only those are gathered by host, in two steps.
 
-The wrapper tells which slots hold the article. All pages are then read with
-their host's wrapper.
+The wrapper tells which slots can hold the article. All pages are then read with
+their host's wrapper; each page has its article in its own article or main
+element, or else in all such slots.
 """
 
 from __future__ import annotations
@@ -119,11 +120,10 @@ def _slot_paths(wrapper: list) -> Iterator[str]:
             yield item[1]
 
 
-def article_slots(wrapper: list) -> set[str]:
-    """The paths of the wrapper's slots that hold the article.
+def article_slots(wrapper: list) -> tuple[set[str], set[str]]:
+    """The paths of the wrapper's slots that can hold the article: those in an article or main element, and all.
 
     Slots inside menus, headers, footers, adverts and the like are left out.
-    Of the others, those in an article or main element count, if there are any.
     """
     def aside(path: str) -> bool:
         inner = re.split("/", path)
@@ -133,7 +133,7 @@ def article_slots(wrapper: list) -> set[str]:
 
     left = {p for p in _slot_paths(wrapper) if not aside(p)}
     main = {p for p in left if any(e.partition(".")[0] in _MAIN for e in p.split("/"))}
-    return main or left
+    return main, left
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +170,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[str]] = {}
+        known: dict[str, tuple[set[str], set[str]]] = {}
         for batch in batches:
             found = []
             for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if wrapper not in known:
                     known[wrapper] = article_slots(json.loads(wrapper))
-                blocks = (" ".join(html.unescape(text).split()) for path, text in slots(page) if "/".join(path) in known[wrapper])
-                found.append("\n".join(b for b in blocks if b))
+                main, left = known[wrapper]
+                slotted = (("/".join(path), text) for path, text in slots(page))
+                blocks = [(path, " ".join(html.unescape(text).split())) for path, text in slotted if path in left]
+                found.append("\n".join([b for path, b in blocks if b and path in main] or [b for _, b in blocks if b]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],
