@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import (
     byte_bpe,
+    fingerprint_trees,
     language_model,
     near_duplicates,
     packing,
@@ -20,6 +21,7 @@ from forecourt.llm import (
     personal_data,
     quality_rules,
     secret_scan,
+    vector_codes,
     vector_search,
     web_archive,
 )
@@ -101,3 +103,13 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document and whether the rules keep it."""
     return quality_rules.apply_rules(read_table(spark, data_dir, "documents"))
+
+
+def group_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group that its near copies form."""
+    return fingerprint_trees.group_by_fingerprint(read_table(spark, data_dir, "documents"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector and what it loses."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
