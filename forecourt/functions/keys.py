@@ -23,9 +23,14 @@ SNAPSHOT_KEY_PATTERN = (
 
 
 def stored_infix(raw: DataFrame) -> str:
-    """The infix that the keys of a raw zone (path, ...) use, so that new keys match them."""
+    """The infix that the keys of a raw zone (path, ...) use, so that new keys match them.
+
+    Only whole snapshot keys count, and the infix that most of them share wins, so
+    that other objects of the zone can't change how new keys are written.
+    """
     found = F.regexp_extract("path", f"^.*?({INFIX_PATTERN})[0-9]{{4}}-", 1)
-    row = raw.select(found.alias("infix")).where("infix <> ''").first()
+    keys = raw.where(F.col("path").rlike(SNAPSHOT_KEY_PATTERN)).groupBy(found.alias("infix")).count()
+    row = keys.orderBy(F.desc("count"), "infix").first()
     return row["infix"] if row else FIRST_INFIX
 
 

@@ -16,6 +16,10 @@ ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):
 DAY_FIRST_STAMP = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 )
+# Either order of the date, with or without seconds.
+_LOOSE_TIME = r"\s+([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?\z"
+LOOSE_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _LOOSE_TIME
+LOOSE_YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _LOOSE_TIME
 # yyyy-MM-ddTHH:mm:ss inside a raw object key.
 KEY_STAMP = r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
@@ -53,6 +57,15 @@ def normalize_timestamp(col: Column) -> Column:
     return format_wall_clock(parse_day_first_stamp(col))
 
 
+def parse_loose_stamp(col: Column) -> Column:
+    """Day-first or year-first text, seconds optional, as `yyyy-MM-dd HH:mm:ss`; NULL unless a real time."""
+    d, mo, y, h, mi, s = _fields(col, LOOSE_DAY_FIRST, (1, 2, 3, 4, 5, 6))
+    day_first = _wall_clock(y, mo, d, h, mi, F.coalesce(s, F.lit(0)))
+    y, mo, d, h, mi, s = _fields(col, LOOSE_YEAR_FIRST, (1, 2, 3, 4, 5, 6))
+    year_first = _wall_clock(y, mo, d, h, mi, F.coalesce(s, F.lit(0)))
+    return format_wall_clock(F.when(col.rlike(LOOSE_DAY_FIRST), day_first).when(col.rlike(LOOSE_YEAR_FIRST), year_first))
+
+
 def stamp_date(col: Column) -> Column:
     """Date part of a valid `yyyy-MM-dd HH:mm:ss` stamp, else NULL."""
     return parse_iso_stamp(col).cast("date")

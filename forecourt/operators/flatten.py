@@ -23,7 +23,8 @@ from forecourt.operators.raw_zone_sql import (
     STATION_ELEMENTS_SQL,
     VALID_STAMP_SQL,
 )
-from forecourt.schemas import FUEL_CODES, PRICE_COLUMNS
+from forecourt.schemas import FUEL_CODES, PRICE_COLUMNS, STATION_TYPE
+from forecourt.sources.raw_zone import parse_objects
 
 
 
@@ -111,7 +112,26 @@ def station_entries(snapshots: DataFrame) -> DataFrame:
     # Unusable snapshots get a NULL array, which explodes to nothing. A filter
     # here would be pushed below the parse and evaluate it more than once.
     gated = snapshots.withColumn("stations", F.when(usable_condition(), F.col("stations")))
-    rows = explode_stations(gated)
+    return _price_columns(explode_stations(gated))
+
+
+def entries_and_rejects(raw: DataFrame) -> DataFrame:
+    """The price rows of all raw objects, and one row for each object that has to be rejected.
+
+    Rows of rejected objects have a `reason` and the body as `payload`; both are
+    NULL for price rows. Each body is parsed once for either.
+    """
+    parsed = parse_objects(raw)
+    parsed = parsed.withColumn("reason", snapshot_reject_reason(parsed))
+    rejected = F.col("reason").isNotNull()
+    one_null = F.array(F.lit(None).cast(STATION_TYPE))
+    gated = parsed.withColumn("payload", F.when(rejected, F.col("body"))).withColumn(
+        "stations", F.when(rejected, one_null).otherwise(F.col("stations"))
+    )
+    return _price_columns(explode_stations(gated.drop("body")), "reason", "payload")
+
+
+def _price_columns(rows: DataFrame, *others: str) -> DataFrame:
     rows = flatten_station(rows).withColumnRenamed("brand", "brand_raw")
     rows = conform_prices(cast_coordinates(rows))
     rows = split_date_time(rows).withColumn("brand", normalize_brand(F.col("brand_raw")))
@@ -121,6 +141,7 @@ def station_entries(snapshots: DataFrame) -> DataFrame:
         retailer_from_path(F.col("path")).alias("retailer"),
         "brand_raw",
         *PRICE_COLUMNS,
+        *others,
     )
 
 

@@ -25,7 +25,7 @@ from forecourt.sources.feeds import (
     parse_feed_json,
 )
 from forecourt.sources.pages import page_records, page_reject_reason
-from forecourt.sources.raw_zone import evaluate_once, is_json_object, parse_snapshot
+from forecourt.sources.raw_zone import parse_objects
 
 
 def with_list(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -104,17 +104,7 @@ def first_at_or_after(df: DataFrame, x: str, index: DataFrame, summary: DataFram
 
 def raw_rejects(raw: DataFrame) -> DataFrame:
     """Raw objects the flatten rejects: (path, reason)."""
-    once = evaluate_once(
-        raw.select("path", "body"),
-        _ok=is_json_object(F.col("body")),
-        _doc=parse_snapshot(F.col("body")),
-    )
-    parsed = once.select(
-        "path",
-        (~F.coalesce(F.col("_ok"), F.lit(False))).alias("corrupt"),
-        F.col("_doc.last_updated").alias("last_updated"),
-        F.col("_doc.stations").alias("stations"),
-    )
+    parsed = parse_objects(raw)
     return parsed.select("path", snapshot_reject_reason(parsed).alias("reason")).where(
         F.col("reason").isNotNull()
     )

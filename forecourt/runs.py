@@ -31,7 +31,7 @@ from forecourt.operators.station_days import (
     priced_rows,
     station_day_prices,
 )
-from forecourt.plans import daily_chain, export, landing_jobs, price_table, station_day_table
+from forecourt.plans import daily_chain, export, landing_jobs, price_table, recovery, station_day_table
 from forecourt.plans.marks import high_water_mark, latest_instant
 from forecourt.plans.workspace import new_workspace
 from forecourt.schemas import PRICE_COLUMNS
@@ -140,7 +140,11 @@ def _load_all(spark, data_dir, ws, seed=None):
 def run_raw_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects stored since the last batch mark into a new price table."""
     ws = new_workspace(spark, "raw_to_prices")
-    result = _load_all(spark, data_dir, ws, seed=tables.run_marks(spark, data_dir))
+    raw, marks = _raw(spark, data_dir), tables.run_marks(spark, data_dir)
+    result = price_table.raw_to_prices(
+        spark, raw, f"{ws}/prices", f"{ws}/state", latest_instant(raw, "modified_at"),
+        seed_marks=marks, table_name=_table_name(ws),
+    )
     return result.rows
 
 
@@ -188,10 +192,14 @@ def run_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_water_mark(raw, tables.run_marks(spark, data_dir), "raw_to_prices", latest_instant(raw, "modified_at"))
 
 
+def _table_name(ws: str) -> str:
+    return f"station_prices_{ws.rsplit('-', 1)[-1]}"
+
+
 def _registered(spark, data_dir, label):
     ws = new_workspace(spark, label)
     _load_all(spark, data_dir, ws)
-    name = f"station_prices_{ws.rsplit('-', 1)[-1]}"
+    name = _table_name(ws)
     return ws, name, price_table.register_price_table(spark, f"{ws}/prices", name)
 
 
@@ -588,3 +596,12 @@ def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_arrivals(_raw(spark, data_dir), tables.run_marks(spark, data_dir))
 
 
+def run_recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load everything, then bring back the rejects whose time is only written differently."""
+    ws = new_workspace(spark, "recover_rejects")
+    raw = _raw(spark, data_dir)
+    latest = latest_instant(raw, "modified_at")
+    landing_jobs.land_feeds(spark, _responses(spark, data_dir), raw, f"{ws}/raw")
+    price_table.raw_to_prices(spark, raw, f"{ws}/prices", f"{ws}/state", latest)
+    found = recovery.recover_rejects(spark, raw, f"{ws}/raw", f"{ws}/prices", f"{ws}/state", latest)
+    return found.select("origin", "ref", F.col("path").alias("snapshot_key"), "last_updated", "n_rows")

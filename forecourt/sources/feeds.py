@@ -38,9 +38,9 @@ def filter_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.coalesce(ok, F.lit(False)))
 
 
-def _top_level(body: Column) -> Column:
-    """The body as a map of top-level fields to JSON values."""
-    return F.from_json(body, "map<string,variant>")
+# A field name with its colon; a quote inside a string would have a backslash before it.
+STAMP_NAME = r'(?<!\\)"last_updated"[ \t\r\n]*:[ \t\r\n]*'
+JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 
 
 def parse_feed_json(feeds: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def parse_feed_json(feeds: DataFrame) -> DataFrame:
     `last_updated_raw` is set only when the top-level stamp is a JSON string;
     `n_stations` counts null elements and is NULL unless `stations` is an array.
     """
-    parsed = evaluate_once(feeds, _ok=is_json_object(F.col("body")), _top=_top_level(F.col("body")))
-    ok, top = F.col("_ok"), F.col("_top")
-    stamp = top["last_updated"]
-    as_array = F.try_variant_get(top["stations"], "$", "array<variant>")
+    # Only the two fields are read, so nothing in the others can fail the document.
+    top = F.from_json(F.col("body"), "last_updated variant, stations array<string>")
+    parsed = evaluate_once(feeds, _ok=is_json_object(F.col("body")), _top=top)
+    ok, stamp, as_array = F.col("_ok"), F.col("_top.last_updated"), F.col("_top.stations")
     is_string = F.schema_of_variant(stamp) == "STRING"
     return parsed.withColumn("doc_ok", ok).withColumn(
         "last_updated_raw",
@@ -63,14 +63,28 @@ def parse_feed_json(feeds: DataFrame) -> DataFrame:
 
 
 def restamp_document(body: Column, stamp: Column) -> Column:
-    """The body with only its top-level `last_updated` replaced by `stamp`."""
-    top = _top_level(body)
-    # A normalised stamp holds only digits, '-', ':' and a space: quoting is enough.
-    new_value = F.parse_json(F.concat(F.lit('"'), stamp, F.lit('"')))
-    replaced = F.transform_values(
-        top, lambda k, v: F.when(k == "last_updated", new_value).otherwise(v)
-    )
-    return F.to_json(replaced)
+    """The body with only its top-level `last_updated` text replaced by `stamp`.
+
+    Everything else stays as received, character by character. Nested fields of
+    that name are told by the braces open before them: only the document's own is
+    open before a top-level field.
+    """
+    pieces = F.split(body, STAMP_NAME)
+
+    def opened(text: Column) -> Column:
+        bare = F.regexp_replace(text, JSON_STRING, "")
+        return F.length(F.regexp_replace(bare, r"[^{]", "")) - F.length(F.regexp_replace(bare, r"[^}]", ""))
+
+    def add(done: Column, piece: Column) -> Column:
+        value = F.when(done["depth"] == 1, F.regexp_replace(piece, "^" + JSON_STRING, "")).otherwise(piece)
+        quoted = F.when(done["depth"] == 1, F.concat(F.lit('"'), stamp, F.lit('"'))).otherwise(F.lit(""))
+        return F.struct(
+            F.concat(done["text"], F.lit('"last_updated":'), quoted, value).alias("text"),
+            (done["depth"] + opened(piece)).alias("depth"),
+        )
+
+    first = F.struct(pieces[0].alias("text"), opened(pieces[0]).alias("depth"))
+    return F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), first, add, lambda done: done["text"])
 
 
 def feed_candidates(responses: DataFrame, infix: str) -> DataFrame:

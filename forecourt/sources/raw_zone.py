@@ -22,11 +22,14 @@ def is_json_object(text: Column) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
     The object is followed by a number inside an array: text behind the object,
-    or a second one, then makes the array invalid or longer than two.
+    or a second one, then makes the array invalid or longer than two. The text is
+    only read through for this. Only a text with an apostrophe is parsed strictly as
+    well, since the reading takes single quotes for double ones.
     """
-    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(text).isNotNull() & strict.isNotNull() & alone, F.lit(False))
+    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    quoted = F.when(F.instr(text, "'") == 0, True).otherwise(strict)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone & quoted, F.lit(False))
 
 
 def parse_snapshot(text: Column) -> Column:
@@ -48,6 +51,26 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(packed)))
 
 
+def parse_objects(raw: DataFrame) -> DataFrame:
+    """Every raw object with its body parsed once: path, modified_at, body, last_updated, stations, corrupt.
+
+    `corrupt` is true when the body is not one JSON object.
+    """
+    parsed = evaluate_once(
+        raw.select("path", "modified_at", "body"),
+        _ok=is_json_object(F.col("body")),
+        _doc=parse_snapshot(F.col("body")),
+    )
+    return parsed.select(
+        "path",
+        "modified_at",
+        "body",
+        F.when(F.col("_ok"), F.col("_doc.last_updated")).alias("last_updated"),
+        F.when(F.col("_ok"), F.col("_doc.stations")).alias("stations"),
+        (~F.col("_ok")).alias("corrupt"),
+    )
+
+
 def scan_raw_json(raw: DataFrame) -> DataFrame:
     """One parsed snapshot per non-empty raw object.
 
@@ -55,18 +78,9 @@ def scan_raw_json(raw: DataFrame) -> DataFrame:
     `corrupt` is true when the body is not one JSON object; `n_stations`
     counts null elements and is NULL when `stations` is absent or not an array.
     """
-    bodies = raw.where(F.trim(F.col("body")) != "").select("path", "modified_at", "body")
-    parsed = evaluate_once(
-        bodies, _ok=is_json_object(F.col("body")), _doc=parse_snapshot(F.col("body"))
-    )
     return (
-        parsed.select(
-            "path",
-            "modified_at",
-            F.when(F.col("_ok"), F.col("_doc.last_updated")).alias("last_updated"),
-            F.when(F.col("_ok"), F.col("_doc.stations")).alias("stations"),
-            (~F.col("_ok")).alias("corrupt"),
-        )
+        parse_objects(raw.where(F.trim(F.col("body")) != ""))
+        .drop("body")
         .withColumn(
             "n_stations",
             F.when(F.col("stations").isNotNull(), F.size("stations")).cast("int"),
