@@ -89,7 +89,7 @@ def stale_prices(spells: DataFrame, min_days: int = 14) -> DataFrame:
     ).where(F.col("days_unchanged") >= min_days)
 
 
-def _fields_differ(prefix: str) -> F.Column:
+def fields_differ(prefix: str) -> F.Column:
     same = None
     for c in TRACKED:
         eq = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
@@ -102,7 +102,7 @@ def attribute_versions(entries: DataFrame) -> DataFrame:
     order = ["last_updated", "path", *TRACKED]
     e = entries.select(*STATION_KEY, *order).dropDuplicates([*STATION_KEY, *order])
     e = shifted(bucketed(e, STATION_KEY, day_bucket("last_updated")), STATION_KEY, order, [*TRACKED, "last_updated"])
-    starts = e.where(F.col("prev_last_updated").isNull() | _fields_differ("prev_"))
+    starts = e.where(F.col("prev_last_updated").isNull() | fields_differ("prev_"))
     starts = starts.select(*STATION_KEY, *order, BUCKET)
     versions = shifted(starts, STATION_KEY, order, ["last_updated"], prefix="next_", forward=True)
     out = versions.select(
@@ -128,29 +128,6 @@ def station_attribute_history(priced: DataFrame) -> DataFrame:
     return attribute_versions(rows)
 
 
-def merge_attribute_history(history: DataFrame, new_priced: DataFrame) -> DataFrame:
-    """Fold new snapshots into an existing history.
-
-    Stations without new rows keep their versions unchanged. For the others,
-    each version acts as one entry at its `valid_from`, the new rows are added,
-    and versions are rebuilt: an unchanged row extends the current version, a
-    changed one closes it and opens a new one.
-    """
-    new_rows = new_priced.where(F.col("site_id").isNotNull()).select(
-        *STATION_KEY, "last_updated", "path", *TRACKED
-    )
-    touched = new_rows.select(*STATION_KEY).distinct()
-    untouched = history.join(touched, list(STATION_KEY), "left_anti")
-    seeds = history.join(touched, list(STATION_KEY), "left_semi").select(
-        *STATION_KEY,
-        F.col("valid_from").alias("last_updated"),
-        F.lit("").alias("path"),
-        *TRACKED,
-    )
-    rebuilt = attribute_versions(seeds.unionByName(new_rows))
-    return untouched.unionByName(rebuilt)
-
-
 def station_first_last_seen(priced: DataFrame) -> DataFrame:
     """First and last appearance of each station, with snapshot and day counts."""
     return (

@@ -31,7 +31,7 @@ from forecourt.operators.station_days import (
     priced_rows,
     station_day_prices,
 )
-from forecourt.plans import daily_chain, export, landing_jobs, price_table, recovery, station_day_table
+from forecourt.plans import daily_chain, export, landing_jobs, price_table, recovery, station_day_table, station_tables
 from forecourt.plans.marks import high_water_mark, latest_instant
 from forecourt.plans.workspace import new_workspace
 from forecourt.schemas import PRICE_COLUMNS
@@ -252,9 +252,20 @@ def run_merge_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # Histories --------------------------------------------------------------------
 
 
+def _around_last_load(spark, data_dir):
+    """The raw objects up to the last batch mark, and those that arrived since."""
+    raw = _raw(spark, data_dir)
+    mark = latest_instant(tables.run_marks(spark, data_dir).where(F.col("job") == "raw_to_prices"), "mark")
+    return raw.where(F.col("modified_at") <= F.lit(mark)), raw.where(F.col("modified_at") > F.lit(mark))
+
+
 def run_latest_price_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's newest values."""
-    return latest_price_per_station(_station_days(spark, data_dir))
+    """Build the current-price table up to the last batch mark, then merge later objects."""
+    ws = new_workspace(spark, "latest_price_per_station")
+    for raw in _around_last_load(spark, data_dir):
+        days = station_day_prices(priced_rows(raw))
+        station_tables.merge_current_prices(spark, days, f"{ws}/current", f"{ws}/swaps")
+    return station_tables.read_current_prices(spark, f"{ws}/current")
 
 
 def latest_price_per_station(station_days: DataFrame) -> DataFrame:
@@ -262,13 +273,6 @@ def latest_price_per_station(station_days: DataFrame) -> DataFrame:
     return latest_by(station_days, STATION_KEY, "last_updated", STATION_DAY_VALUES)
 
 
-def merge_latest_prices(current: DataFrame, station_days: DataFrame) -> DataFrame:
-    """Merge new station-day rows into a current-price table; older never wins."""
-    cols = [*STATION_KEY, "last_updated", *STATION_DAY_VALUES]
-    both = current.select(*cols).unionByName(station_days.select(*cols))
-    return latest_by(both, STATION_KEY, "last_updated", STATION_DAY_VALUES)
-
-
 def run_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(_priced(spark, data_dir))
 
@@ -294,7 +298,11 @@ def run_stale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.station_attribute_history(_priced(spark, data_dir))
+    """Build the history up to the last batch mark, then merge later objects."""
+    ws = new_workspace(spark, "station_attribute_history")
+    for raw in _around_last_load(spark, data_dir):
+        station_tables.merge_attribute_history(spark, priced_rows(raw), f"{ws}/history", f"{ws}/swaps")
+    return station_tables.read_attribute_history(spark, f"{ws}/history")
 
 
 def run_station_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
