@@ -8,7 +8,18 @@ table or a report read back from storage share that table's statement.
 
 from __future__ import annotations
 
-from forecourt.operators import flatten, history, monitoring, reports, spatial, station_days
+from forecourt.operators import (
+    flatten,
+    history,
+    monitoring,
+    price_leaders,
+    price_trends,
+    reports,
+    restated,
+    schema_drift,
+    spatial,
+    station_days,
+)
 from forecourt.plans import export
 from forecourt.sources import feeds, pages
 
@@ -66,7 +77,12 @@ ORACLE_SQL: dict[str, str] = {
     "price_anomalies": reports.PRICE_ANOMALIES_SQL,
     "price_unit_outliers": reports.PRICE_UNIT_OUTLIERS_SQL,
     "duplicate_station_rows": reports.DUPLICATE_STATION_ROWS_SQL,
+    "clean_price_history": price_trends.CLEAN_PRICE_HISTORY_SQL,
+    "chained_price_index": price_trends.CHAINED_PRICE_INDEX_SQL,
+    "restated_report_figures": restated.RESTATED_REPORT_FIGURES_SQL,
+    "compact_price_table": flatten.ALL_PRICE_ROWS_SQL,
     # Spatial.
+    "local_price_leaders": price_leaders.LOCAL_PRICE_LEADERS_SQL,
     "cross_retailer_duplicates": spatial.CROSS_RETAILER_DUPLICATES_SQL,
     "station_identity_resolution": spatial.STATION_IDENTITY_RESOLUTION_SQL,
     "nearby_cheaper_station": spatial.NEARBY_CHEAPER_STATION_SQL,
@@ -78,6 +94,7 @@ ORACLE_SQL: dict[str, str] = {
     "snapshot_key": feeds.SNAPSHOT_KEY_SQL,
     "skip_existing_snapshots": feeds.SKIP_EXISTING_SNAPSHOTS_SQL,
     "site_id_from_url": pages.SITE_ID_FROM_URL_SQL,
+    "feed_schema_drift": schema_drift.FEED_SCHEMA_DRIFT_SQL,
     "missing_snapshot_days": monitoring.MISSING_SNAPSHOT_DAYS_SQL,
     "publish_lag": monitoring.PUBLISH_LAG_SQL,
     "late_arrivals": monitoring.LATE_ARRIVALS_SQL,

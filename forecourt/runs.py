@@ -16,7 +16,19 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import retailer_from_url, site_id_from_url, stored_infix
 from forecourt.functions.text import normalize_brand
-from forecourt.operators import approx, forecast, history, landing, monitoring, reports, spatial
+from forecourt.operators import (
+    approx,
+    forecast,
+    history,
+    landing,
+    monitoring,
+    price_leaders,
+    price_trends,
+    reports,
+    restated,
+    schema_drift,
+    spatial,
+)
 from forecourt.operators.flatten import (
     cast_coordinates,
     conform_prices,
@@ -398,6 +410,18 @@ def run_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_accuracy(_station_days(spark, data_dir))
 
 
+def run_clean_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_trends.clean_price_history(_raw(spark, data_dir))
+
+
+def run_chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_trends.chained_price_index(_station_days(spark, data_dir))
+
+
+def run_restated_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restated.restated_report_figures(_raw(spark, data_dir), tables.run_marks(spark, data_dir))
+
+
 # Spatial -------------------------------------------------------------------------
 
 
@@ -409,6 +433,10 @@ def run_station_identity_resolution(spark: SparkSession, data_dir: str) -> DataF
     return spatial.station_identity_resolution(latest_price_per_station(_station_days(spark, data_dir)))
 
 
+def run_local_price_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_leaders.local_price_leaders(_station_days(spark, data_dir))
+
+
 def run_nearby_cheaper_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.nearby_cheaper_station(_station_days(spark, data_dir))
 
@@ -584,6 +612,10 @@ def run_quarantine_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.quarantine_bad_input(_responses(spark, data_dir), _raw(spark, data_dir))
 
 
+def run_feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schema_drift.feed_schema_drift(_raw(spark, data_dir))
+
+
 def run_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feed_health_daily(_responses(spark, data_dir), _raw(spark, data_dir))
 
