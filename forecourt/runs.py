@@ -43,7 +43,7 @@ from forecourt.operators.station_days import (
     priced_rows,
     station_day_prices,
 )
-from forecourt.plans import daily_chain, export, landing_jobs, price_table, recovery, station_day_table, station_tables
+from forecourt.plans import daily_chain, export, landing_jobs, price_table, recovery, replay, station_day_table, station_tables
 from forecourt.plans.marks import high_water_mark, latest_instant
 from forecourt.plans.workspace import new_workspace
 from forecourt.schemas import PRICE_COLUMNS
@@ -501,7 +501,7 @@ def run_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new feed snapshots in a fresh raw-zone folder."""
     ws = new_workspace(spark, "ingest_feeds")
     landed = landing_jobs.land_feeds(spark, _responses(spark, data_dir), _raw(spark, data_dir), f"{ws}/raw")
-    return landed
+    return landed.drop("run_ts")
 
 
 def run_write_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -636,6 +636,13 @@ def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_arrivals(_raw(spark, data_dir), tables.run_marks(spark, data_dir))
 
 
+def run_replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every scheduled load since the last batch mark; returns the ledger."""
+    ws = new_workspace(spark, "replay_daily_runs")
+    marks = tables.run_marks(spark, data_dir)
+    return replay.replay_daily_runs(spark, _responses(spark, data_dir), _raw(spark, data_dir), marks, ws, _table_name(ws))
+
+
 def run_recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load everything, then bring back the rejects whose time is only written differently."""
     ws = new_workspace(spark, "recover_rejects")
