@@ -92,7 +92,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "web-archive")
     web_archive.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
     web_archive.write_index(spark, f"{folder}/archives", f"{folder}/index")
-    return web_archive.read_all(spark, f"{folder}/index")
+    return web_archive.read_all(spark, f"{folder}/archives", f"{folder}/index")
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
