@@ -49,6 +49,12 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
+        ends: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                ends.setdefault(token[-3:], {1, 2}).add(len(token))
+        #: Lengths that a token may have behind the same three bytes, the longest first.
+        self.lengths = {end: sorted(found, reverse=True) for end, found in ends.items()}
         self.apart = _Neighbours(self)
         self._edges: dict[bytes, tuple[list, list]] = {}
 
@@ -116,14 +122,15 @@ class PrefixEncoding:
 
     def _extend(self, to: int) -> None:
         """Find the last tokens of the prefixes up to length `to`."""
-        data, last, longest = self.data, self._last, self._vocabulary.longest
+        data, last, lengths = self.data, self._last, self._vocabulary.lengths.get
         ranks, apart = self._vocabulary.ranks, self._vocabulary.apart
         for end in range(len(last), to + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                if token in ranks and apart[last[start], token]:
-                    last.append(token)
-                    break
+            for length in lengths(data[end - 3 if end > 3 else 0 : end], (2, 1)):
+                if length <= end:
+                    token = data[end - length : end]
+                    if token in ranks and apart[last[end - length], token]:
+                        last.append(token)
+                        break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
 
