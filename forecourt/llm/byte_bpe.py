@@ -183,12 +183,16 @@ class TextEncoder:
     def _pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Ids of each piece. In order, a piece shares its first bytes' last tokens with the one before."""
         ranks, found, encoding = self._vocabulary.ranks, {}, PrefixEncoding(self._vocabulary)
-        for data, piece in sorted((p.encode("utf-8", "replace"), p) for p in pieces):
+        longer = []
+        for piece in pieces:
+            data = piece.encode("utf-8", "replace")
             if data in ranks:
-                ids = [ranks[data]]
+                found[piece] = ranks[data].to_bytes(4, "little")
             else:
-                encoding.become(data)
-                ids = [ranks[t] for t in encoding.tokens()]
+                longer.append((data, piece))
+        for data, piece in sorted(longer):
+            encoding.become(data)
+            ids = [ranks[t] for t in encoding.tokens()]
             found[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
