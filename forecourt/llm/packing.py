@@ -16,6 +16,7 @@ and only the last sequence is padded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_right
@@ -39,11 +40,49 @@ REMEMBERED_WORDS = 1_000_000
 #: Separators that Python takes for white space and the tokenizers' patterns don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: How the tokenizer file parts words, and the same for lower-case Latin-1 words.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+_LATIN = "[!-~¡-ÿ]+"
+
+
+class PartEncoder:
+    """Merges the parts of Latin-1 words, many in one call.
+
+    The vocabulary marks tokens that end a part. Here a zero byte, which no such
+    word holds, stands for that mark, so that a plain byte-pair encoder does the
+    merging and the marked tokens tell where each part ends.
+    """
+
+    def __init__(self, model: dict) -> None:
+        import tiktoken
+
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*printed}))}
+        suffix = model["end_of_word_suffix"]
+        ranks, ends = {}, np.zeros(max(model["vocab"].values()) + 1, bool)
+        for token, i in model["vocab"].items():
+            stem = token.removesuffix(suffix)
+            if all(c in byte_of for c in stem):
+                ends[i] = stem != token
+                ranks.setdefault(bytes(byte_of[c] for c in stem) + b"\0" * bool(ends[i]), i)
+        self._ends = ends
+        self._encoding = tiktoken.Encoding("parts", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        ids = np.array(self._encoding.encode_ordinary("\0".join([*parts, ""])), "<u4")
+        ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, remembered by word.
 
-    For tokenizers that drop white space and never join what it parts.
+    For tokenizers that drop white space and never join what it parts. Where
+    the file lower-cases words and parts them by `_PARTS`, new Latin-1 words are
+    put together from their parts, which recur far more often than whole words
+    with their capitals and punctuation do. The tokenizer itself encodes all others.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -52,8 +91,17 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
-        special = [(t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special]
-        self._mark, self._mark_id = special[0] if special else (None, None)
+        self._known_parts: dict[str, bytes] = {}
+        added = [(t.content, i, t.special) for i, t in self._tokenizer.get_added_tokens_decoder().items()]
+        self._mark, self._mark_id = next(((t, i) for t, i, special in added if special), (None, None))
+        settings = json.loads(tokenizer_json)
+        kinds = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
+        splits = [p.get("pattern") for p in (settings["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self._parts = self._latin = None
+        if kinds == ["NFC", "Replace", "Lowercase"] and splits == [{"Regex": _PARTS}, None] and settings["model"]["end_of_word_suffix"]:
+            self._parts = PartEncoder(settings["model"])
+            unlike = "".join(f"(?!.*{re.escape(t)})" for t, _, _ in added)
+            self._latin = re.compile(unlike + _LATIN).fullmatch
 
     def _encoded(self, parts: list[str]) -> list[bytes]:
         """Ids of each part. A special token between them allows one call for all."""
@@ -66,16 +114,30 @@ class WordTokenizer:
         data = ids.tobytes()
         return [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends, strict=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        if self._parts:
+            latin = list(filter(self._latin, words))
+            parts = [_LATIN_PARTS.findall(w.lower()) for w in latin]
+            new = list(set().union(*parts).difference(self._known_parts))
+            self._known_parts.update(zip(new, self._parts.encode(new), strict=True))
+            ids = self._known_parts.__getitem__
+            self._known.update((w, b"".join(map(ids, each))) for w, each in zip(latin, parts, strict=True))
+            words = words.difference(latin)
+        if words:
+            others = list(words)
+            self._known.update(zip(others, self._encoded(others), strict=True))
+
     def encode(self, batch: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known
+        for known in (self._known, self._known_parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
         whole = [_SEPARATORS.search(text) for text in batch]
         words = [[] if w else text.split() for text, w in zip(batch, whole, strict=True)]
-        new = list({w for each in words for w in each if w not in known})
-        known.update(zip(new, self._encoded(new), strict=True))
+        self._learn(set().union(*words).difference(self._known))
+        ids = self._known.__getitem__
         return [
-            self._encoded([text])[0] if w else b"".join(map(known.__getitem__, each))
+            self._encoded([text])[0] if w else b"".join(map(ids, each))
             for text, w, each in zip(batch, whole, words, strict=True)
         ]
 
