@@ -13,8 +13,8 @@ confirmed on their full shingle sets.
 Equal sets are one node. A posting list of n nodes gives n - 1 pairs with its
 most central node, the hub, first. After that, only nodes unlike the hub meet
 others of the list, and of those only the ones that share enough of what both
-differ in from the hub. Pairs linked to the same hub are skipped. A large group
-of texts that are just below the threshold still gives many such pairs.
+differ in from the hub. Nodes that links join already, over any number of hubs,
+don't meet again, nor do those whose signatures can't collide often enough.
 
 A similarity of 0.85 is missed with a chance of about one in 100,000 (fewer
 than 42 of 64 collisions), a higher one practically never.
@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.tables import texts, written
@@ -38,9 +39,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 85
 COORDINATES = 64
 MIN_COLLISIONS = 42
-#: Signature bits (one per coordinate) in which pairs of later passes may differ:
-#: at the similarity above about 5 do, with a deviation of 2.
-MAX_BIT_DISTANCE = 16
+#: Bits kept of each coordinate's value, to tell most of those that differ without the signature.
+BITS = 4
 #: Similar sets differ in at most this share of the sum of their sizes (and a rounding error).
 _FAR = (100 - MIN_SIMILARITY_PCT) / (100 + MIN_SIMILARITY_PCT) + 1e-9
 
@@ -69,10 +69,16 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _bits(tokens: np.ndarray) -> int:
-    """One bit of each coordinate's value, taken after mixing, as a signed 64-bit number."""
-    odd = ((tokens * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)).astype(np.uint8)
-    return int(np.packbits(odd).view(np.int64)[0])
+def _bits(tokens: np.ndarray) -> np.ndarray:
+    """`BITS` signed 64-bit numbers, each with one bit of every coordinate's value, taken after mixing."""
+    mixed = tokens * np.uint64(0x9E3779B97F4A7C15)
+    places = np.arange(63, 63 - BITS, -1, dtype=np.uint64)[:, None]
+    return np.packbits(((mixed >> places) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
+
+
+def _differing(a: str, b: str) -> Column:
+    """How many coordinates are seen to differ by their bits; at most as many as do."""
+    return F.bit_count(reduce(Column.bitwiseOR, [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(BITS)]))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +97,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes, pa.int64()),
                 pa.array(prints, pa.binary()),
                 pa.array(tokens, pa.list_(pa.int64())),
-                pa.array(bits, pa.int64()),
+                pa.array(bits, pa.list_(pa.int64())),
             ],
             names=["doc_id", "n_shingles", "print", "tokens", "bits"],
         )
@@ -178,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     signed = written(
         docs.mapInArrow(
-            _signatures, "doc_id bigint, n_shingles bigint, print binary, tokens array<bigint>, bits bigint"
+            _signatures, "doc_id bigint, n_shingles bigint, print binary, tokens array<bigint>, bits array<bigint>"
         ),
         "signatures",
     )
@@ -212,21 +218,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _placed(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node with its signature bits and the hub that it is linked to, itself if none.
+    """Each node with its signature bits and the component that the links so far put it in.
 
-    Nodes of one hub are in one component, which is all that the search for
-    further pairs has to know.
+    Nodes of one component need not meet again.
     """
-    hubs = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("hub"))
-    return nodes.select("node", "bits").join(hubs, "node", "left").select(
-        "node", "bits", F.coalesce("hub", "node").alias("component")
+    found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return nodes.select("node", "bits").join(found, "node", "left").select(
+        "node", "bits", F.coalesce("component", "node").alias("component")
     )
 
 
 def _far_pairs(postings: DataFrame, hubs: DataFrame, placed: DataFrame, stars: DataFrame) -> DataFrame:
     """Pairs of a posting list with a node whose signature is unlike the hub's.
 
-    Such nodes meet every node of another component whose bits are close.
+    Such nodes meet every node of another component, but for those whose bits
+    alone show too few collisions.
     """
     near = stars.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(True).alias("near"))
     members = written(
@@ -242,7 +248,7 @@ def _far_pairs(postings: DataFrame, hubs: DataFrame, placed: DataFrame, stars: D
         (F.col("token") == F.col("far_token"))
         & (F.col("component") != F.col("far_component"))
         & (~F.col("far") | (F.col("node") < F.col("far_node")))
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("far_bits"))) <= MAX_BIT_DISTANCE),
+        & (_differing("bits", "far_bits") <= COORDINATES - MIN_COLLISIONS),
     )
     return met.select(F.col("far_node").alias("a"), F.col("node").alias("b"))
 
