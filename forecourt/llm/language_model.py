@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,29 +92,54 @@ def _discounted(counts: DataFrame) -> DataFrame:
     return counts.join(totals, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), "left")
 
 
+def _interpolated(share: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities of one order: the discounted shares, and what each context passes on to the next shorter one."""
+    return (share.reshape(-1, SYMBOLS) + left[:, None] * shorter.reshape(-1, SYMBOLS)).astype(np.float32).ravel()
+
+
 def train(trusted: DataFrame) -> np.ndarray:
-    """The negative log probability of every symbol after every three symbols, from the column text."""
+    """The negative log probability of every symbol after every three symbols, from the column text.
+
+    Tasks fill the table of the longest n-grams, one part for each first symbol;
+    the driver only puts the finished parts together.
+    """
     counts = written(
         trusted.select("text").mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams"
     )
-    table = np.full(1, 1 / SYMBOLS)
     orders = [counts]
     for order in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each symbol that it follows.
         orders.append(orders[-1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("n")))
-    for order, each in enumerate(reversed(orders), start=1):
+    longest, *shorter_orders = orders
+    table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
+    for order, each in enumerate(reversed(shorter_orders), start=1):
         found = _discounted(each).toPandas()
         share, left = np.zeros(SYMBOLS**order, np.float32), np.ones(SYMBOLS ** (order - 1), np.float32)
         gram = found["gram"].to_numpy(np.int64)
         share[gram], left[gram // SYMBOLS] = found["share"], found["left"]
-        shorter = np.broadcast_to(table, (SYMBOLS, SYMBOLS ** (order - 1))).reshape(-1, SYMBOLS) if order > 1 else np.full((1, SYMBOLS), 1 / SYMBOLS)
-        table = (share.reshape(-1, SYMBOLS) + left[:, None] * shorter).astype(np.float32).ravel()
-    return (-np.log(table)).astype(np.float16)
+        table = _interpolated(share, left, np.tile(table, SYMBOLS) if order > 1 else table)
+
+    def part(found: pd.DataFrame) -> pd.DataFrame:
+        gram = found["gram"].to_numpy(np.int64) % len(table)
+        share, left = np.zeros(len(table), np.float32), np.ones(len(table) // SYMBOLS, np.float32)
+        share[gram], left[gram // SYMBOLS] = found["share"], found["left"]
+        costs = (-np.log(_interpolated(share, left, table))).astype(np.float16)
+        return pd.DataFrame({"first": [int(found["first"].iloc[0])], "costs": [costs.tobytes()]})
+
+    parts = (
+        _discounted(longest)
+        .withColumn("first", F.floor(F.col("gram") / len(table)).cast("int"))
+        .groupBy("first")
+        .applyInPandas(part, "first int, costs binary")
+    )
+    model = np.tile((-np.log(table)).astype(np.float16), (SYMBOLS, 1))
+    for row in parts.collect():
+        model[row["first"]] = np.frombuffer(row["costs"], np.float16)
+    return model.ravel()
 
 
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
+def perplexities(docs: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
     """Add `perplexity`, over the whole text, to the columns doc_id and lang; null for null and empty texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -140,8 +167,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
+    trusted = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
     scored = written(perplexities(docs, model), "perplexities")
+    model.destroy()
     quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
     limit = quantiles[1] + SPREADS * (quantiles[1] - quantiles[0])
     known = scored.join(trusted_ids, "doc_id", "left_semi")
