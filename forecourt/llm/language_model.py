@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import texts, written
+from forecourt.llm.tables import release, texts, written
 
 SYMBOLS = 64
 ORDER = 4
@@ -133,7 +133,7 @@ def train(trusted: DataFrame) -> np.ndarray:
         .applyInPandas(part, "first int, costs binary")
     )
     model = np.tile((-np.log(table)).astype(np.float16), (SYMBOLS, 1))
-    for row in parts.collect():
+    for row in written(parts, "language-model").toLocalIterator():
         model[row["first"]] = np.frombuffer(row["costs"], np.float16)
     return model.ravel()
 
@@ -168,7 +168,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
     trusted = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
+    table = train(trusted)
+    release(docs.sparkSession)
+    model = docs.sparkSession.sparkContext.broadcast(table)
     scored = written(perplexities(docs, model), "perplexities")
     model.destroy()
     quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)

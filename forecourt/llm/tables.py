@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.workspace import new_workspace
 
@@ -16,6 +18,17 @@ def written(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Drop the plans, broadcasts and shuffle files of finished jobs.
+
+    Spark drops them only once nothing in Python refers to them and the driver's
+    JVM collects garbage. Between the stages of a long job, this keeps the
+    driver's memory at what one stage needs.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def texts(column: pa.Array) -> list[str]:
     """The strings of an Arrow column, null as the empty string."""
     return [t or "" for t in column.to_pylist()]
