@@ -21,10 +21,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
 REPEAT_WORDS = 3
 
-#: A measure's limit lies this many times the distance between the median and the
-#: upper quartile above that quartile, and at least the given margin above the median.
-SPREADS = 8
-MARGINS = {"symbols": 0.25, "repeats": 0.4, "dup_lines": 0.6, "word_length": 4.0}
+#: A measure's limit lies this many times the distance between the median and an
+#: upper quantile above that quantile. The margins only cover ties and rounding.
+SPREADS = 4
+UPPER = {"symbols": 0.75, "word_length": 0.75, "repeats": 0.9, "dup_lines": 0.9}
+MARGINS = {"symbols": 0.1, "word_length": 0.5, "repeats": 0.02, "dup_lines": 0.05}
+#: Most texts repeat nothing at all, so these limits come from the texts that do.
+ONLY_ABOVE_ZERO = ("repeats", "dup_lines")
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -84,8 +87,9 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     rates["dup_lines"] = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     rows = written(measured(docs).withColumns(rates).withColumn("base_failed", failed), "measures")
+    sketched = {name: F.when(F.col(name) > 0, F.col(name)) if name in ONLY_ABOVE_ZERO else F.col(name) for name in rates}
     sketches = rows.where("not base_failed").groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(name).alias(name) for name in rates]
+        *[F.kll_sketch_agg_double(value).alias(name) for name, value in sketched.items()]
     )
     limits = sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[
         _limit(name).alias(f"most_{name}") for name in rates
@@ -102,5 +106,6 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
 
 def _limit(name: str):
-    middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
-    return F.greatest(upper + SPREADS * (upper - middle), middle + MARGINS[name])
+    """The limit from a group's sketch; null, which rejects nothing, if the sketch is empty."""
+    middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, UPPER[name]))
+    return F.when(F.kll_sketch_get_n_double(name) > 0, upper + SPREADS * (upper - middle) + MARGINS[name])
