@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from forecourt.operators import (
     flatten,
+    forecourts,
     history,
     monitoring,
     price_leaders,
     price_trends,
     reports,
     restated,
+    rivals,
     schema_drift,
     spatial,
     station_days,
+    time_weighted,
 )
 from forecourt.plans import export
 from forecourt.sources import feeds, pages
@@ -79,9 +82,13 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_station_rows": reports.DUPLICATE_STATION_ROWS_SQL,
     "clean_price_history": price_trends.CLEAN_PRICE_HISTORY_SQL,
     "chained_price_index": price_trends.CHAINED_PRICE_INDEX_SQL,
+    "time_weighted_prices": time_weighted.TIME_WEIGHTED_PRICES_SQL,
     "restated_report_figures": restated.RESTATED_REPORT_FIGURES_SQL,
     "compact_price_table": flatten.ALL_PRICE_ROWS_SQL,
     # Spatial.
+    "station_locations": forecourts.STATION_LOCATIONS_SQL,
+    "rival_price_gap": rivals.RIVAL_PRICE_GAP_SQL,
+    "forecourt_directory": forecourts.FORECOURT_DIRECTORY_SQL,
     "local_price_leaders": price_leaders.LOCAL_PRICE_LEADERS_SQL,
     "cross_retailer_duplicates": spatial.CROSS_RETAILER_DUPLICATES_SQL,
     "station_identity_resolution": spatial.STATION_IDENTITY_RESOLUTION_SQL,

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import retailer_from_url, site_id_from_url, stored_infix
 from forecourt.functions.text import normalize_brand
+from forecourt.lineage import checkpointed
 from forecourt.operators import (
     approx,
     forecast,
+    forecourts,
     history,
     landing,
     monitoring,
@@ -26,8 +28,10 @@ from forecourt.operators import (
     price_trends,
     reports,
     restated,
+    rivals,
     schema_drift,
     spatial,
+    time_weighted,
 )
 from forecourt.operators.flatten import (
     cast_coordinates,
@@ -414,6 +418,10 @@ def run_clean_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_trends.clean_price_history(_raw(spark, data_dir))
 
 
+def run_time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_weighted.time_weighted_prices(price_trends.clean_price_history(_raw(spark, data_dir)))
+
+
 def run_chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_trends.chained_price_index(_station_days(spark, data_dir))
 
@@ -433,6 +441,19 @@ def run_station_identity_resolution(spark: SparkSession, data_dir: str) -> DataF
     return spatial.station_identity_resolution(latest_price_per_station(_station_days(spark, data_dir)))
 
 
+def run_station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecourts.station_locations(_station_days(spark, data_dir))
+
+
+def run_forecourt_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per real forecourt; the current prices, one row per station, are computed once."""
+    return forecourts.forecourt_directory(checkpointed(latest_price_per_station(_station_days(spark, data_dir))))
+
+
+def run_rival_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rivals.rival_price_gap(run_forecourt_directory(spark, data_dir))
+
+
 def run_local_price_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_leaders.local_price_leaders(_station_days(spark, data_dir))
 
