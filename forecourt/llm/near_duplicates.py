@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import texts, written
+from forecourt.llm.tables import release, texts, written
 from forecourt.llm.word_hashes import shingle_hashes, word_hashes
 from forecourt.operators.spatial import connected_components
 
@@ -199,10 +199,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = postings.groupBy("token").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     stars = postings.join(hubs, "token").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     stars = written(_compared(stars.distinct(), nodes, docs), "compared-with-hubs")
+    release(docs.sparkSession)
     links = stars.where("similar").select("a", "b")
     placed = written(_placed(nodes, links), "placed")
+    release(docs.sparkSession)
     rest = _far_pairs(postings, hubs, placed, stars).union(_sharing_differences(stars, placed)).distinct()
-    links = links.union(_compared(rest, nodes, docs).where("similar").select("a", "b"))
+    more = written(_compared(rest, nodes, docs).where("similar").select("a", "b"), "further-links")
+    release(docs.sparkSession)
+    links = links.union(more)
     graph = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     components = nodes.join(graph, "node", "left").select(
         "print", "doc_id", F.coalesce("component", "node").alias("component")
