@@ -97,11 +97,11 @@ def _interpolated(share: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> n
     return (share.reshape(-1, SYMBOLS) + left[:, None] * shorter.reshape(-1, SYMBOLS)).astype(np.float32).ravel()
 
 
-def train(trusted: DataFrame) -> np.ndarray:
+def train(trusted: DataFrame) -> list[Broadcast[np.ndarray]]:
     """The negative log probability of every symbol after every three symbols, from the column text.
 
-    Tasks fill the table of the longest n-grams, one part for each first symbol;
-    the driver only puts the finished parts together.
+    Tasks fill the table of the longest n-grams, one part for each first symbol.
+    The driver sends the parts out one by one and never holds the whole table.
     """
     counts = written(
         trusted.select("text").mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams"
@@ -113,7 +113,7 @@ def train(trusted: DataFrame) -> np.ndarray:
     longest, *shorter_orders = orders
     table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for order, each in enumerate(reversed(shorter_orders), start=1):
-        found = _discounted(each).toPandas()
+        found = _discounted(each).toArrow().to_pandas()
         share, left = np.zeros(SYMBOLS**order, np.float32), np.ones(SYMBOLS ** (order - 1), np.float32)
         gram = found["gram"].to_numpy(np.int64)
         share[gram], left[gram // SYMBOLS] = found["share"], found["left"]
@@ -132,17 +132,17 @@ def train(trusted: DataFrame) -> np.ndarray:
         .groupBy("first")
         .applyInPandas(part, "first int, costs binary")
     )
-    model = np.tile((-np.log(table)).astype(np.float16), (SYMBOLS, 1))
-    for row in written(parts, "language-model").toLocalIterator():
-        model[row["first"]] = np.frombuffer(row["costs"], np.float16)
-    return model.ravel()
+    send = trusted.sparkSession.sparkContext.broadcast
+    unseen = send((-np.log(table)).astype(np.float16))
+    sent = {row["first"]: send(np.frombuffer(row["costs"], np.float16)) for row in written(parts, "language-model").toLocalIterator()}
+    return [sent.get(first, unseen) for first in range(SYMBOLS)]
 
 
-def perplexities(docs: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
+def perplexities(docs: DataFrame, model: list[Broadcast[np.ndarray]]) -> DataFrame:
     """Add `perplexity`, over the whole text, to the columns doc_id and lang; null for null and empty texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table = np.concatenate([part.value for part in model])
         for batch in batches:
             found = []
             for text in texts(batch.column(2)):
@@ -168,11 +168,11 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
     trusted = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    table = train(trusted)
+    model = train(trusted)
     release(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(table)
     scored = written(perplexities(docs, model), "perplexities")
-    model.destroy()
+    for part in set(model):
+        part.destroy()
     quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
     limit = quantiles[1] + SPREADS * (quantiles[1] - quantiles[0])
     known = scored.join(trusted_ids, "doc_id", "left_semi")
