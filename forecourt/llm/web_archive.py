@@ -7,8 +7,8 @@ holds the first key of each block: a search finds the block by binary search in
 the directory, the capture by binary search in the block, and then reads only
 the capture's range of the archive.
 
-Reading everything back scans each archive where it lies and measures the payloads
-as they are stored, so damage shows. Only the measures are joined with the index.
+Reading everything back goes through the index too: tasks read each capture's range
+and measure the payload as it is stored, so damage shows.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
-from urllib.parse import urlsplit
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,17 +164,23 @@ def read_all(spark: SparkSession, archives: str, index: str) -> DataFrame:
 
     def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = content.as_py()
-                found = [{"file": file, "offset": at, "length": n} | read_capture(data[at : at + n]) for at, n, _ in _records(data)]
-                yield pa.RecordBatch.from_pylist([{k: r[k] for k in schema.names} for r in found], schema)
-
-    numbers = {"offset", "length", "page_id", "refers_to", "payload_bytes"}
-    names = ("file", "offset", "length", "page_id", "record_type", "refers_to", "stated_digest", "payload_bytes", "payload_digest")
+            found = []
+            for file, ranges in groupby(zip(*(c.to_pylist() for c in batch.columns), strict=True), itemgetter(0)):
+                with _opened(file) as archive:
+                    for _, offset, length in ranges:
+                        archive.seek(offset)
+                        found.append(read_capture(archive.read(length)))
+                        del found[-1]["payload"]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    numbers = {"page_id", "refers_to", "payload_bytes"}
+    names = ("page_id", "record_type", "refers_to", "stated_digest", "payload_bytes", "payload_digest")
     schema = pa.schema([(n, pa.int64() if n in numbers else pa.string()) for n in names])
     indexed = spark.read.parquet(index).select("block").mapInArrow(places, "file string, offset long, length long")
-    stored = _archives(spark, archives).mapInArrow(measures, ", ".join(f"{n} {'long' if n in numbers else 'string'}" for n in names))
-    captures = written(indexed.hint("merge").join(stored, ["file", "offset", "length"]), "captures")
+    # Neighbouring captures are read by one task, in their order in the archive.
+    indexed = indexed.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    stored = indexed.mapInArrow(measures, ", ".join(f"{n} {'long' if n in numbers else 'string'}" for n in names))
+    captures = written(stored, "captures")
     payloads = captures.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")
     )
@@ -188,6 +197,14 @@ def read_all(spark: SparkSession, archives: str, index: str) -> DataFrame:
     )
 
 
+def _opened(file: str) -> pa.NativeFile:
+    """An archive opened in a task for reading ranges of it."""
+    if file.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + file.removeprefix("file:").lstrip("/"))
+    system, path = fs.FileSystem.from_uri(quote(file, safe=":/@"))
+    return system.open_input_file(path)
+
+
 def _read_range(spark: SparkSession, file: str, offset: int, length: int) -> bytes:
     """A range of a file on any storage that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)

@@ -280,6 +280,18 @@ def test_language_model_rejects_noise_and_keeps_held_out_prose(spark):
     assert np.allclose(sums, 1, atol=0.02)
 
 
+def test_reading_archives_back_reads_only_indexed_ranges(spark, tmp_path):
+    """Bytes behind the last capture, as of an archive that is still being written, are never looked at."""
+    pages = spark.createDataFrame([(i, f"http://a.example.org/{i}", f"<p>{i}</p>" * 50) for i in range(5)], "page_id long, url string, html string")
+    web_archive.write_archives(pages, f"{tmp_path}/a")
+    web_archive.write_index(spark, f"{tmp_path}/a", f"{tmp_path}/i")
+    for archive in (tmp_path / "a").rglob("part-*"):
+        archive.with_name(f".{archive.name}.crc").unlink()
+        archive.write_bytes(archive.read_bytes() + b"WARC/1.1 begun")
+    got = web_archive.read_all(spark, f"{tmp_path}/a", f"{tmp_path}/i").collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["intact"]) for r in got) == [(i, 400, True) for i in range(5)]
+
+
 def test_archives_give_back_every_page(spark):
     body = "<p>" + "é\r\n\r\nWARC/1.1 " * 20
     rows = [(5, "http://b.example.org/x?q=1", body), (3, "http://b.example.org/y", body), (4, "http://a.example.org/", "small"), (6, None, "small"), (7, "bad url", None)]
