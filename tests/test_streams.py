@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.schemas import RAW_OBJECT_TYPE
-from forecourt.streaming import snapshots
+from forecourt.sources.fetch import RESPONSE_TYPE
+from forecourt.streaming import feeds, snapshots
 
 
 @pytest.fixture
@@ -29,3 +30,22 @@ def test_daily_counts_keep_one_state_file_per_date(spark, tmp_path, uneven_tasks
     got = snapshots.read_daily_station_counts(spark, f"{tmp_path}/state").collect()
     assert sorted(tuple(r)[1:] for r in got) == [(120, 40, 3)] * 2
     assert len(list((tmp_path / "state/stations").rglob("part-*"))) == 2
+
+
+def test_feeds_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, uneven_tasks, monkeypatch):
+    parts, usable = [], feeds.feed_candidates
+
+    def counted(batch, infix):
+        parts.append(batch.rdd.getNumPartitions())
+        return usable(batch, infix)
+
+    monkeypatch.setattr(feeds, "feed_candidates", counted)
+    row = {"run_ts": F.timestamp_seconds(F.lit(0)), "kind": F.lit("feed"), "status": F.lit(200), "source_pos": F.col("id")}
+    row |= {"fetch_id": F.col("id"), "url": F.format_string("https://shop%d.co.uk/x.json", "id")}
+    row["body"] = F.lit('{"last_updated": "01/10/2026 10:00:00", "stations": []}')
+    fetches = spark.range(20).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RESPONSE_TYPE.fields])
+    fetches.coalesce(1).write.parquet(f"{tmp_path}/log")
+    stored = spark.createDataFrame([], "snapshot_key string")
+    feeds.stream_ingest_feeds(spark, f"{tmp_path}/log", stored, *[f"{tmp_path}/{x}" for x in ("landed", "rejects", "checkpoint")])
+    assert feeds.read_landed_feeds(spark, f"{tmp_path}/landed").count() == 20
+    assert parts[0] > 1
