@@ -21,9 +21,11 @@ from forecourt.operators.spatial import HAVERSINE_M_SQL
 from forecourt.operators.station_days import STATION_KEY, fuel_values
 
 RIVALS = 5
-#: Cells are this many degrees high in the first round, twice as wide, and grow by GROWTH.
+#: Cells are at most this many degrees high in the first round, twice as wide, and grow by GROWTH.
 FIRST_CELL = 0.1
 GROWTH = 3
+#: Where there are more sellers than this, the first cells are smaller, so that each still meets only a few.
+FIRST_CELL_SELLERS = 10_000
 #: Neighbouring cells hold everything within this many kilometres for each degree of
 #: their height: 111 km to the north, and a little less to the east at latitude 61.
 SAFE_KM = 105
@@ -37,7 +39,7 @@ def rival_price_gap(directory: DataFrame) -> DataFrame:
     """
     inside = directory.where(F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES))
     sellers = checkpointed(fuel_values(inside, (*STATION_KEY, "latitude", "longitude"), low=PENCE[0], high=PENCE[1]))
-    found, left, size = [], sellers, FIRST_CELL
+    found, left, size = [], sellers, _first_cell(sellers.count())
     while size * SAFE_KM < 111 * (LATITUDES[1] - LATITUDES[0]) * 2:
         gaps = checkpointed(_gaps(left, sellers, size))
         found.append(gaps.where((F.col("n_rivals") == RIVALS) & (F.col("reach_km") <= size * SAFE_KM)))
@@ -47,6 +49,11 @@ def rival_price_gap(directory: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [*found, _gaps(left, sellers, size)])
 
 
+def _first_cell(sellers: int) -> float:
+    """The height of the first round's cells: a cell holds about as many sellers however many there are."""
+    return FIRST_CELL * min(1.0, (FIRST_CELL_SELLERS / max(1, sellers)) ** 0.5)
+
+
 def _gaps(left: DataFrame, sellers: DataFrame, size: float) -> DataFrame:
     """The nearest rivals of the forecourts in `left` among those in neighbouring cells of the given size."""
     key = [*STATION_KEY, "fuel"]

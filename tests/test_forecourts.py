@@ -110,3 +110,9 @@ def test_only_dates_at_fault_are_repaired(spark, tmp_path, monkeypatch, stopped)
     assert diff(spark_rows(stored(spark, table), stored(spark, table).columns), good) == ([], [])
     assert repair.repair_price_table(spark, raw, table, state).count() == 0
     assert untouched == {p: p.stat().st_mtime_ns for p in (tmp_path / "prices/last_updated_date=2026-01-01").glob("*.parquet")}
+
+
+def test_rival_search_starts_in_smaller_cells_where_sellers_are_many():
+    few, many = rivals._first_cell(rivals.FIRST_CELL_SELLERS), rivals._first_cell(100 * rivals.FIRST_CELL_SELLERS)
+    assert few == rivals.FIRST_CELL == rivals._first_cell(0)
+    assert abs(many - few / 10) < 1e-9
