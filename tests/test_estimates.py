@@ -214,6 +214,13 @@ def test_identity_resolution_with_a_crowded_point_matches_brute_force(spark):
     assert got == want
 
 
+def test_nearby_cheaper_finds_the_least_price_without_sorting_pairs(spark):
+    """Pairs grow faster than stations, so only a plain least value is taken of them all."""
+    days = "retailer string, site_id string, last_updated_date date, latitude double, longitude double, price_E10 double"
+    plan = nearby_cheaper_station(spark.createDataFrame([], days))._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(o_price#" in plan
+
+
 def test_nearby_cheaper_with_a_crowded_point_matches_brute_force(spark):
     import datetime as dt
 
