@@ -1,15 +1,19 @@
-"""A quality filter by the perplexity of an interpolated modified Kneser-Ney model.
+"""A quality filter by the perplexity of an interpolated modified Kneser-Ney model of words.
 
-The model reads letters, not words, so that its tables have a fixed greatest
-size: every byte of a text stands for one of `SYMBOLS` symbols, and the model
-predicts each symbol from the three before it. It is trained on all trusted
-text. The counts are sharded by n-gram: each order's counts come from the next
-higher one, and joins with the totals of their contexts turn them into
-discounted shares. The finished table, at most 64^4 numbers of two bytes
-whatever the corpus, goes to every worker, so scoring moves no text.
+The model predicts each word of a text, and its end, from the word before it. It
+is trained on all trusted text: word pairs are counted, and joins with the totals
+of their first and second words turn the counts into discounted shares.
+
+The negative log probability of a text is a sum over its words and word pairs:
+each word costs what it costs as an unseen continuation and what it passes on as a
+context, and each pair that the model knows gives back a gain. So documents are
+scored by a join with the model, which neither side leaves as a whole: the grams of
+many texts are packed together, each gram once with the texts that hold it, and
+dealt with the model's entries over shards, whose sums are added up per document.
 
 A document is rejected when its perplexity lies beyond the limit of its
-language, taken from the quantiles of the trusted documents.
+language, taken from the quantiles of the trusted documents. For these, words and
+pairs that no other trusted document holds count as unseen, as they would in new text.
 """
 
 from __future__ import annotations
@@ -17,144 +21,275 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.tables import release, texts, written
+from forecourt.llm.word_hashes import mixed, word_hashes
 
-SYMBOLS = 64
-ORDER = 4
+#: Stands before and after each text.
+EDGE = 1
 #: The limit of a language lies this many times the distance between the median
 #: and the upper quantile above that quantile.
 UPPER_QUANTILE = 0.95
 SPREADS = 6
 QUANTILE_ACCURACY = 10_000
 
-#: Text is counted in stretches of at most this many bytes.
+#: Words and pairs have as many shards each. Within its shard, a gram is known by 32 bits of its hash.
+SHARDS = 512
+#: Texts are packed together up to about this many words, and at most this many texts.
+_PACK_WORDS, _PACK_TEXTS = 1 << 19, 1 << 14
+#: Words are hashed in stretches of about this many characters.
 _STRETCH = 1 << 22
 
-
-def _symbol_table() -> np.ndarray:
-    """Letters without case, white space, digits, marks, and the bytes of other letters in groups."""
-    table = np.zeros(256, np.int32)
-    for group, at in ((b"abcdefghijklmnopqrstuvwxyz", 1), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1), (b".,;:!?'\"()-", 28)):
-        table[list(group)] = np.arange(at, at + len(group))
-    table[list(b"0123456789")] = 27
-    table[list(b"#$%&*+/<=>@[\\]^_`{|}~")] = 39
-    table[128:] = 40 + np.arange(128) % 24
-    return table
+_PACKED = "shard int, pack long, grams binary, times binary, places binary, size int, ids array<bigint>, langs array<string>"
+_SUMS = "pack long, ids array<bigint>, langs array<string>, costs binary"
 
 
-_SYMBOL = _symbol_table()
+def word_ids(text: str) -> np.ndarray:
+    """A 32-bit number per word of the whole text, with the edge before the first."""
+    found, at = [np.array([EDGE], np.int64)], 0
+    while at < len(text):
+        end = at + _STRETCH
+        if end < len(text):
+            end = max(text.rfind(" ", at, end), text.rfind("\n", at, end)) + 1 or end
+        found.append(np.maximum(word_hashes(text[at:end]) >> np.uint64(32), EDGE + 1).astype(np.int64))
+        at = end
+    return np.concatenate(found)
 
 
-def grams(text: str) -> np.ndarray:
-    """The code of each symbol of a whole text with those before it; white space stands before the start."""
-    symbols = _SYMBOL[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    symbols = np.concatenate((np.zeros(ORDER - 1, np.int32), symbols))
-    n = len(symbols) - ORDER + 1
-    codes = np.zeros(n, np.int32)
-    for k in range(ORDER):
-        codes = codes * SYMBOLS + symbols[k : k + n]
-    return codes
+def pairs(words: np.ndarray) -> np.ndarray:
+    """Each word, the edge included, with the next one; the edge also follows the last."""
+    return words << 32 | np.append(words[1:], EDGE)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SYMBOLS**ORDER, np.int64)
+    def counts() -> pa.RecordBatch:
+        pair, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+
+    held, size = [], 0
     for batch in batches:
         for text in texts(batch.column(0)):
-            for at in range(0, len(text), _STRETCH):
-                codes, n = np.unique(grams(text[at : at + _STRETCH]), return_counts=True)
-                total[codes] += n
-    codes = np.flatnonzero(total)
-    for at in range(0, len(codes), 100_000):
-        some = codes[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["gram", "n"])
+            held.append(pairs(word_ids(text)))
+            size += len(held[-1])
+            if size >= 2 * _PACK_WORDS:
+                yield counts()
+                held, size = [], 0
+    if held:
+        yield counts()
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """(gram, share, left): the discounted share of each n-gram in its context, and what its context passes on.
+def _discount(counts: DataFrame) -> Column:
+    """What to take off each count `n`: one number for counts of one, one for two, and one for more.
 
-    The three discounts, for counts of one, two, and three or more, follow from
-    how many n-grams occur once to four times.
+    They follow from how many grams occur once to four times.
     """
     seen = {r["n"]: r["grams"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
     n1, n2, n3, n4 = (max(1, seen.get(k, 0)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    one, two, more = (min(max(k - (k + 1) * y * b / a, 0.1), k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-    discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    context = F.floor(F.col("gram") / SYMBOLS)
-    counts = counts.withColumn("context", context).withColumn("discount", discount)
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("left"))
-    return counts.join(totals, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), "left")
-
-
-def _interpolated(share: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities of one order: the discounted shares, and what each context passes on to the next shorter one."""
-    return (share.reshape(-1, SYMBOLS) + left[:, None] * shorter.reshape(-1, SYMBOLS)).astype(np.float32).ravel()
+    one, two, more = (min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def train(trusted: DataFrame) -> list[Broadcast[np.ndarray]]:
-    """The negative log probability of every symbol after every three symbols, from the column text.
+def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """The model of the column text: its words, its pairs, and what an unknown word costs.
 
-    Tasks fill the table of the longest n-grams, one part for each first symbol.
-    The driver sends the parts out one by one and never holds the whole table.
+    Words have (gram, n, value): what a word costs where its pairs are unseen. Pairs
+    have the same columns: what is saved where the pair is known. `n` counts occurrences.
     """
-    counts = written(
-        trusted.select("text").mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams"
-    )
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        # A shorter n-gram counts once for each symbol that it follows.
-        orders.append(orders[-1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("n")))
-    longest, *shorter_orders = orders
-    table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for order, each in enumerate(reversed(shorter_orders), start=1):
-        found = _discounted(each).toArrow().to_pandas()
-        share, left = np.zeros(SYMBOLS**order, np.float32), np.ones(SYMBOLS ** (order - 1), np.float32)
-        gram = found["gram"].to_numpy(np.int64)
-        share[gram], left[gram // SYMBOLS] = found["share"], found["left"]
-        table = _interpolated(share, left, np.tile(table, SYMBOLS) if order > 1 else table)
-
-    def part(found: pd.DataFrame) -> pd.DataFrame:
-        gram = found["gram"].to_numpy(np.int64) % len(table)
-        share, left = np.zeros(len(table), np.float32), np.ones(len(table) // SYMBOLS, np.float32)
-        share[gram], left[gram // SYMBOLS] = found["share"], found["left"]
-        costs = (-np.log(_interpolated(share, left, table))).astype(np.float16)
-        return pd.DataFrame({"first": [int(found["first"].iloc[0])], "costs": [costs.tobytes()]})
-
-    parts = (
-        _discounted(longest)
-        .withColumn("first", F.floor(F.col("gram") / len(table)).cast("int"))
-        .groupBy("first")
-        .applyInPandas(part, "first int, costs binary")
+    counted = trusted.select("text").mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = written(counted, "word-pairs")
+    release(trusted.sparkSession)
+    known = counted.select("pair", F.shiftrightunsigned("pair", 32).alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second"), "n")
+    discount = _discount(counted)
+    contexts = known.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum(discount).alias("spared"))
+    # As a continuation, a word counts once for each word that it follows.
+    ends = written(known.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")), "word-continuations")
+    less = _discount(ends)
+    whole = ends.agg(F.sum("n").alias("n"), F.sum(less).alias("spared"), F.count("*").alias("words")).first()
+    unknown = (whole["spared"] or 1) / (whole["n"] or 1) / (whole["words"] + 1)
+    share = (F.col("n") - less) / F.lit(whole["n"] or 1) + F.lit(unknown)
+    # Every word is followed by another or by the edge, and so is a context too.
+    words = written(ends.select("word", share.alias("share")).join(contexts, "word"), "word-shares")
+    cost = -F.log("share") - F.log(F.col("spared") / F.col("total"))
+    seconds = words.select(F.col("word").alias("second"), F.col("share").cast("float"))
+    firsts = words.select(F.col("word").alias("first"), F.col("spared").cast("float"))
+    saved = F.log1p((F.col("n") - discount) / F.col("spared") / F.col("share"))
+    gains = known.join(firsts, "first").select("pair", "second", "n", "spared").join(seconds, "second")
+    return (
+        words.select(F.col("word").alias("gram"), F.col("total").alias("n"), cost.cast("float").alias("value")),
+        gains.select(F.col("pair").alias("gram"), "n", (-saved).cast("float").alias("value")),
+        float(-np.log(unknown)),
     )
-    send = trusted.sparkSession.sparkContext.broadcast
-    unseen = send((-np.log(table)).astype(np.float16))
-    sent = {row["first"]: send(np.frombuffer(row["costs"], np.float16)) for row in written(parts, "language-model").toLocalIterator()}
-    return [sent.get(first, unseen) for first in range(SYMBOLS)]
 
 
-def perplexities(docs: DataFrame, model: list[Broadcast[np.ndarray]]) -> DataFrame:
-    """Add `perplexity`, over the whole text, to the columns doc_id and lang; null for null and empty texts."""
+def _by_shard(grams: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the grams by shard and hash, their 32-bit hashes in it, and where each shard begins and the last ends."""
+    hashes = mixed(grams.astype(np.uint64) + np.uint64(kind))
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    starts = np.searchsorted(hashes >> np.uint64(55), np.arange(SHARDS + 1, dtype=np.uint64))
+    return order, (hashes >> np.uint64(23)).astype(np.uint32), starts
+
+
+def _packed_model(kind: int):
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        gram, n, value = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        order, hashes, starts = _by_shard(gram, kind)
+        n, value = np.minimum(n[order], 2**31 - 1).astype(np.int32), value[order]
+        return _rows(
+            [
+                (2 * k + kind, -1, hashes[a:b].tobytes(), n[a:b].tobytes(), value[a:b].tobytes(), 0, None, None)
+                for k, (a, b) in enumerate(zip(starts[:-1], starts[1:]))
+                if b > a
+            ]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= _PACK_WORDS:
+                yield packed(held)
+                held = []
+        if any(b.num_rows for b in held):
+            yield packed(held)
+
+    return run
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.int32(), pa.list_(pa.int64()), pa.list_(pa.string())]
+    names = [column.split()[0] for column in _PACKED.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams of many texts by shard, each once, with how often it occurs and in which texts; and one row that lists the texts."""
+
+    def packed() -> pa.RecordBatch:
+        lengths = np.array([len(w) for w in held], np.int32)
+        # Negative shards hold no grams, and spread these rows over the tasks.
+        rows = [(-1 - pack % 997, pack, np.where(empty, 0, lengths).astype(np.int32).tobytes(), None, None, len(held), ids, langs)]
+        place = np.repeat(np.arange(len(held), dtype=np.uint16), lengths)
+        for kind, grams in enumerate((np.concatenate(held), np.concatenate([pairs(w) for w in held]))):
+            order, hashes, starts = _by_shard(grams, kind)
+            places = place[order]
+            for k, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+                if b > a:
+                    first = np.flatnonzero(np.concatenate(([True], hashes[a + 1 : b] != hashes[a : b - 1])))
+                    times = np.diff(np.append(first, b - a)).astype(np.int32)
+                    # Steps between places are mostly small, and so compress well.
+                    steps = np.diff(places[a:b], prepend=np.uint16(0))
+                    rows.append((2 * k + kind, pack, hashes[a:b][first].tobytes(), times.tobytes(), steps.tobytes(), len(held), None, None))
+        return _rows(rows)
+
+    pack, size, held, ids, langs, empty = TaskContext.get().partitionId() << 32, 0, [], [], [], []
+    for batch in batches:
+        for doc_id, lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
+            held.append(word_ids(text))
+            ids.append(doc_id)
+            langs.append(lang)
+            empty.append(not text)
+            size += len(held[-1])
+            if size >= _PACK_WORDS or len(held) == _PACK_TEXTS:
+                yield packed()
+                pack, size, held, ids, langs, empty = pack + 1, 0, [], [], [], []
+    if held:
+        yield packed()
+
+
+def _costs(model: tuple, grams: np.ndarray, times: np.ndarray, places: np.ndarray, size: int, unseen: float) -> np.ndarray:
+    """Per text, the sum of its grams' values, and the same with grams unseen that occur in no other trusted text."""
+    known, n, value = model
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    hit = known[at] == grams
+    n, value = np.where(hit, n[at], 0), np.where(hit, value[at], unseen)
+    gram = np.repeat(np.arange(len(grams)), times)
+    first = np.flatnonzero(np.concatenate(([True], (gram[1:] != gram[:-1]) | (places[1:] != places[:-1]))))
+    own = np.diff(np.append(first, len(gram)))
+    gram, places = gram[first], places[first]
+    alone = np.where(n[gram] <= own, unseen, value[gram])
+    return np.stack([np.bincount(places, own * v, size) for v in (value[gram], alone)])
+
+
+def _summed(unknown: float):
+    """Sum what each shard's model says of each text. Rows come by shard, the model's first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.concatenate([part.value for part in model])
+        sums, shard, parts, model = {}, None, [], None
+        names = [column.split()[0] for column in _SUMS.split(", ")]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.binary()]
+
+        def rows(found: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
+
         for batch in batches:
-            found = []
-            for text in texts(batch.column(2)):
-                total = sum(
-                    float(table[grams(text[at : at + _STRETCH])].sum(dtype=np.float64)) for at in range(0, len(text), _STRETCH)
-                )
-                found.append(float(np.exp(total / len(text.encode("utf-8", "replace")))) if text else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["doc_id", "lang", "perplexity"]
-            )
+            for row in batch.to_pylist():
+                unseen = 0.0 if row["shard"] % 2 else unknown
+                if row["shard"] < 0:
+                    yield rows([(row["pack"], row["ids"], row["langs"], row["grams"])])
+                    continue
+                if row["shard"] != shard:
+                    shard, model = row["shard"], None
+                    parts = [(np.zeros(1, np.uint32), np.zeros(1, np.int32), np.full(1, unseen, np.float32))]
+                grams = np.frombuffer(row["grams"], np.uint32)
+                times = np.frombuffer(row["times"], np.int32)
+                if row["pack"] < 0:
+                    parts.append((grams, times, np.frombuffer(row["places"], np.float32)))
+                    continue
+                if model is None:
+                    model = [np.concatenate(column) for column in zip(*parts)]
+                    order = np.argsort(model[0], kind="stable")
+                    model = tuple(c[order] for c in model)
+                places = np.cumsum(np.frombuffer(row["places"], np.uint16), dtype=np.uint16)
+                costs = _costs(model, grams, times, places, row["size"], unseen)
+                if row["pack"] in sums:
+                    sums[row["pack"]] += costs
+                else:
+                    sums[row["pack"]] = costs.astype(np.float32)
+        for pack, costs in sums.items():
+            yield rows([(pack, None, None, costs.tobytes())])
+
+    return run
+
+
+def _perplexities(found: pa.Table) -> pa.Table:
+    rows = found.to_pylist()
+    texts_of = next(r for r in rows if r["ids"] is not None)
+    lengths = np.frombuffer(texts_of["costs"], np.int32)
+    costs = np.sum([np.frombuffer(r["costs"], np.float32).reshape(2, -1) for r in rows if r["ids"] is None], axis=0, dtype=np.float64)
+    each = np.exp(costs / np.maximum(lengths, 1))
+    empty = lengths == 0
+    return pa.table(
+        {
+            "doc_id": pa.array(texts_of["ids"], pa.int64()),
+            "lang": pa.array(texts_of["langs"], pa.string()),
+            "perplexity": pa.array(each[0], mask=empty),
+            "as_new": pa.array(each[1], mask=empty),
+        }
+    )
+
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, "doc_id bigint, lang string, perplexity double")
+def perplexities(docs: DataFrame, model: tuple[DataFrame, DataFrame, float]) -> DataFrame:
+    """doc_id, lang, `perplexity` over the whole text, and `as_new`; both null for null and empty texts.
+
+    `as_new` is the perplexity of a trusted text if what only this one holds were unseen.
+    """
+    words, known_pairs, unknown = model
+    entries = words.mapInArrow(_packed_model(0), _PACKED).union(known_pairs.mapInArrow(_packed_model(1), _PACKED))
+    entries = written(entries, "language-model")
+    release(docs.sparkSession)
+    packed = docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(_packed_texts, _PACKED)
+    dealt = packed.union(entries).repartition("shard").sortWithinPartitions("shard", "pack")
+    return (
+        dealt.mapInArrow(_summed(unknown), _SUMS)
+        .groupBy("pack")
+        .applyInArrow(_perplexities, "doc_id bigint, lang string, perplexity double, as_new double")
+    )
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -168,12 +303,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
     trusted = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    model = train(trusted)
+    scored = written(perplexities(docs, train(trusted)), "perplexities")
     release(docs.sparkSession)
-    scored = written(perplexities(docs, model), "perplexities")
-    for part in set(model):
-        part.destroy()
-    quantiles = F.percentile_approx("perplexity", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("as_new", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
     limit = quantiles[1] + SPREADS * (quantiles[1] - quantiles[0])
     known = scored.join(trusted_ids, "doc_id", "left_semi")
     by_language = known.groupBy(F.col("lang").alias("language")).agg(limit.alias("own"))

@@ -6,8 +6,10 @@ All texts, numbers, keys and pages here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -275,9 +277,58 @@ def test_language_model_rejects_noise_and_keeps_held_out_prose(spark):
     got = {r["doc_id"]: r["kept"] for r in language_model.classify(docs, trusted).collect()}
     assert {i for i, kept in got.items() if not kept} == set(range(100, 105))
     assert language_model.classify(odd_documents(spark), trusted.limit(0)).where("kept").count() == 5
-    model = np.concatenate([part.value for part in language_model.train(docs)])
-    sums = np.exp(-model.astype(np.float64)).reshape(-1, language_model.SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=0.02)
+
+
+def plain_kneser_ney(trusted):
+    """p(word, previous word) of an interpolated modified Kneser-Ney model, from dictionaries; None is the edge of a text."""
+
+    def discounts(counts):
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in counts.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        found = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        return {gram: found[min(n, 3) - 1] for gram, n in counts.items()}
+
+    pairs = Counter(pair for text in trusted for pair in zip([None, *text.split()], [*text.split(), None]))
+    ends = Counter(second for _, second in pairs)
+    less, less_ends = discounts(pairs), discounts(ends)
+    totals, spared = Counter(), Counter()
+    for pair, n in pairs.items():
+        totals[pair[0]] += n
+        spared[pair[0]] += less[pair]
+    unknown = sum(less_ends.values()) / len(pairs) / (len(ends) + 1)
+
+    def p(word, before):
+        share = unknown + (ends[word] - less_ends[word]) / len(pairs) if word in ends else unknown
+        if before not in totals:
+            return share
+        return (pairs[before, word] - less.get((before, word), 0) + spared[before] * share) / totals[before]
+
+    return p, list(ends)
+
+
+def test_language_model_of_word_pairs_equals_a_plain_one(spark):
+    """Also for texts with unknown words, and for one that repeats a word."""
+    pick = random.Random(5)
+    trusted = [" ".join(pick.choices(WORDS, range(1, 13), k=pick.randrange(1, 80))) for _ in range(40)]
+    p, words = plain_kneser_ney(trusted)
+    for before in [*words, "unheard"]:
+        assert math.isclose(sum(p(word, before) for word in [*words, "unheard"]), 1, rel_tol=1e-9)
+    rows = list(enumerate([*trusted[:3], "amber unheard of birch", "kelp " * 70, "larch", " \n "]))
+    model = language_model.train(documents(spark, list(enumerate(trusted))))
+    got = {r["doc_id"]: r["perplexity"] for r in language_model.perplexities(documents(spark, rows), model).collect()}
+    for i, text in rows:
+        steps = list(zip([*text.split(), None], [None, *text.split()]))
+        assert math.isclose(got[i], math.exp(-sum(math.log(p(*step)) for step in steps) / len(steps)), rel_tol=1e-4), text
+
+
+def test_language_model_rejects_a_repeated_word(spark):
+    """Each word is common in trusted text, but never follows itself there."""
+    pick = random.Random(3)
+    rows = [(i, " ".join(w for _ in range(20) for w in pick.sample(WORDS[:6], 3) + pick.sample(WORDS[6:], 3))) for i in range(80)]
+    rows += [(100 + i, f"{word} " * 100) for i, word in enumerate(WORDS)]
+    trusted = spark.range(60).withColumnRenamed("id", "doc_id")
+    got = language_model.classify(documents(spark, rows), trusted).where("not kept").collect()
+    assert {r["doc_id"] for r in got} == set(range(100, 112))
 
 
 def test_reading_archives_back_reads_only_indexed_ranges(spark, tmp_path):
