@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forecourt.llm import (
     byte_bpe,
     jobs,
@@ -331,6 +332,16 @@ def test_language_model_rejects_a_repeated_word(spark):
     assert {r["doc_id"] for r in got} == set(range(100, 112))
 
 
+def test_corpus_pipeline_drops_texts_that_repeat_a_word(spark, tmp_path):
+    """Its first stage alone, without the rules on repetition; rows that share a doc_id and rows without one stay."""
+    pick = random.Random(4)
+    rows = [(i, " ".join(w for _ in range(20) for w in pick.sample(WORDS[:6], 3) + pick.sample(WORDS[6:], 3))) for i in range(80)]
+    rows += [rows[70], (None, rows[71][1]), (100, "amber " * 100), (101, "larch " * 100)]
+    spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_fluent(spark, documents(spark, rows), str(tmp_path)).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:-2])
+
+
 def test_reading_archives_back_reads_only_indexed_ranges(spark, tmp_path):
     """Bytes behind the last capture, as of an archive that is still being written, are never looked at."""
     pages = spark.createDataFrame([(i, f"http://a.example.org/{i}", f"<p>{i}</p>" * 50) for i in range(5)], "page_id long, url string, html string")
