@@ -334,12 +334,13 @@ def test_language_model_rejects_a_repeated_word(spark):
 
 def test_corpus_pipeline_drops_texts_that_repeat_a_word(spark, tmp_path):
     """Its first stage alone, without the rules on repetition; rows that share a doc_id and rows without one stay."""
-    pick = random.Random(4)
+    pick = random.Random(3)
     rows = [(i, " ".join(w for _ in range(20) for w in pick.sample(WORDS[:6], 3) + pick.sample(WORDS[6:], 3))) for i in range(80)]
-    rows += [rows[70], (None, rows[71][1]), (100, "amber " * 100), (101, "larch " * 100)]
+    rows += [rows[70], (None, rows[71][1])]
+    repeated = [(100 + i, f"{word} " * 100) for i, word in enumerate(WORDS)]
     spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
-    kept = corpus_pipeline.keep_fluent(spark, documents(spark, rows), str(tmp_path)).select("doc_id", "text").collect()
-    assert Counter(map(tuple, kept)) == Counter(rows[:-2])
+    kept = corpus_pipeline.keep_fluent(spark, documents(spark, rows + repeated), str(tmp_path)).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter(rows)
 
 
 def test_reading_archives_back_reads_only_indexed_ranges(spark, tmp_path):
