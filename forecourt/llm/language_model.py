@@ -10,6 +10,8 @@ context, and each pair that the model knows gives back a gain. So documents are
 scored by a join with the model, which neither side leaves as a whole: the grams of
 many texts are packed together, each gram once with the texts that hold it, and
 dealt with the model's entries over shards, whose sums are added up per document.
+What moves is compressed, goes in turns, and is dropped before the next step, so
+that the disk never holds much more than the documents take.
 
 A document is rejected when its perplexity lies beyond the limit of its
 language, taken from the quantiles of the trusted documents. For these, words and
@@ -19,14 +21,15 @@ pairs that no other trusted document holds count as unseen, as they would in new
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import release, texts, written
+from forecourt.llm.tables import release, temporary, texts, written
 from forecourt.llm.word_hashes import mixed, word_hashes
 
 #: Stands before and after each text.
@@ -39,13 +42,40 @@ QUANTILE_ACCURACY = 10_000
 
 #: Words and pairs have as many shards each. Within its shard, a gram is known by 32 bits of its hash.
 SHARDS = 512
+#: The model is joined with its words, and the texts with the model, one part after the other.
+TURNS = 3
 #: Texts are packed together up to about this many words, and at most this many texts.
-_PACK_WORDS, _PACK_TEXTS = 1 << 19, 1 << 14
+_PACK_WORDS, _PACK_TEXTS = 1 << 20, 1 << 14
 #: Words are hashed in stretches of about this many characters.
 _STRETCH = 1 << 22
 
 _PACKED = "shard int, pack long, grams binary, times binary, places binary, size int, ids array<bigint>, langs array<string>"
-_SUMS = "pack long, ids array<bigint>, langs array<string>, costs binary"
+_SUMS = "pack long, ids array<bigint>, langs array<string>, costs binary, marks binary"
+_COSTS = "doc_id bigint, lang string, length int, mark bigint, cost double, cost_as_new double"
+_ZSTD = pa.Codec("zstd", 3)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """The compressed bytes of an array, all first bytes before all second ones: these are more alike."""
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return data.nbytes.to_bytes(4, "little") + _ZSTD.compress(data, asbytes=True)
+
+
+def opened(data: bytes, dtype: type) -> np.ndarray:
+    plain = _ZSTD.decompress(data[4:], int.from_bytes(data[:4], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _squeezed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = [squeezed(np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8)) if t else None for t in texts(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], names=["doc_id", "text"])
+
+
+def _opened_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = [t and opened(t, np.uint8).tobytes().decode("utf-8", "surrogatepass") for t in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(data, pa.string())], names=["text"])
 
 
 def word_ids(text: str) -> np.ndarray:
@@ -82,67 +112,92 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts()
 
 
-def _discount(counts: DataFrame) -> Column:
-    """What to take off each count `n`: one number for counts of one, one for two, and one for more.
+def _discounts(counts: DataFrame) -> tuple[float, float, float]:
+    """What to take off each count `n` of one, of two, and of more.
 
     They follow from how many grams occur once to four times.
     """
     seen = {r["n"]: r["grams"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
     n1, n2, n3, n4 = (max(1, seen.get(k, 0)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    one, two, more = (min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    return tuple(min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
-def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """The model of the column text: its words, its pairs, and what an unknown word costs.
+def _taken_off(discounts: tuple[float, float, float]) -> Column:
+    one, two, more = discounts
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
-    Words have (gram, n, value): what a word costs where its pairs are unseen. Pairs
-    have the same columns: what is saved where the pair is known. `n` counts occurrences.
-    """
-    counted = trusted.select("text").mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counted = written(counted, "word-pairs")
-    release(trusted.sparkSession)
-    known = counted.select("pair", F.shiftrightunsigned("pair", 32).alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second"), "n")
-    discount = _discount(counted)
-    contexts = known.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum(discount).alias("spared"))
-    # As a continuation, a word counts once for each word that it follows.
-    ends = written(known.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")), "word-continuations")
-    less = _discount(ends)
-    whole = ends.agg(F.sum("n").alias("n"), F.sum(less).alias("spared"), F.count("*").alias("words")).first()
-    unknown = (whole["spared"] or 1) / (whole["n"] or 1) / (whole["words"] + 1)
-    share = (F.col("n") - less) / F.lit(whole["n"] or 1) + F.lit(unknown)
-    # Every word is followed by another or by the edge, and so is a context too.
-    words = written(ends.select("word", share.alias("share")).join(contexts, "word"), "word-shares")
-    cost = -F.log("share") - F.log(F.col("spared") / F.col("total"))
-    seconds = words.select(F.col("word").alias("second"), F.col("share").cast("float"))
-    firsts = words.select(F.col("word").alias("first"), F.col("spared").cast("float"))
-    saved = F.log1p((F.col("n") - discount) / F.col("spared") / F.col("share"))
-    gains = known.join(firsts, "first").select("pair", "second", "n", "spared").join(seconds, "second")
-    return (
-        words.select(F.col("word").alias("gram"), F.col("total").alias("n"), cost.cast("float").alias("value")),
-        gains.select(F.col("pair").alias("gram"), "n", (-saved).cast("float").alias("value")),
-        float(-np.log(unknown)),
-    )
 
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """The model of the column text: its words and pairs, packed by shard, and what an unknown word costs.
 
-def _by_shard(grams: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of the grams by shard and hash, their 32-bit hashes in it, and where each shard begins and the last ends."""
-    hashes = mixed(grams.astype(np.uint64) + np.uint64(kind))
+    A word's value is what it costs where its pairs are unseen, a pair's what is saved
+    where it is known. With them stands how often they occur.
+    """
+    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    found = trusted.select("text").mapInArrow(_counted, "pair long, n long").withColumn("first", first)
+    counts = found.repartition("first").groupBy("first", "pair").agg(F.sum("n").alias("n"))
+    # All pairs of a first word are in one place here, so its totals need no join.
+    context = Window.partitionBy("first")
+    seen = [F.count_if(F.col("n") == k).over(context).alias(f"n{k}") for k in (1, 2)]
+    counts = counts.select("pair", "n", *seen, F.count("*").over(context).alias("followers"), F.sum("n").over(context).alias("total"))
+    with temporary(counts, "word-pairs") as counted:
+        release(trusted.sparkSession)
+        less = _discounts(counted)
+        more = F.col("followers") - F.col("n1") - F.col("n2")
+        spared = F.col("n1") * less[0] + F.col("n2") * less[1] + more * less[2]
+        known = counted.select("pair", first.alias("first"), second.alias("second"), "n", "total", spared.alias("spared"))
+        contexts = known.groupBy(F.col("first").alias("word")).agg(F.any_value("total").alias("total"), F.any_value("spared").alias("spared"))
+        # As a continuation, a word counts once for each word that it follows.
+        with temporary(known.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")), "word-continuations") as ends:
+            less_ends = _taken_off(_discounts(ends))
+            whole = ends.agg(F.sum("n").alias("n"), F.sum(less_ends).alias("spared"), F.count("*").alias("words")).first()
+            unknown = (whole["spared"] or 1) / (whole["n"] or 1) / (whole["words"] + 1)
+            share = (F.col("n") - less_ends) / F.lit(whole["n"] or 1) + F.lit(unknown)
+            # Every word is followed by another or by the edge, and so is a context too.
+            words = written(ends.select("word", share.alias("share")).join(contexts, "word"), "word-shares")
+        cost = -F.log("share") - F.log(F.col("spared") / F.col("total"))
+        costs = words.select("word", F.col("total").alias("n"), cost.cast("float").alias("value"))
+        model = written(costs.mapInArrow(_packed_model(0), _PACKED), "language-model")
+        shares = words.select(F.col("word").alias("second"), F.col("share").cast("float"))
+        saved = F.log1p((F.col("n") - _taken_off(less)) / F.col("spared") / F.col("share"))
+        for turn in range(TURNS):
+            release(trusted.sparkSession)
+            part = known.where(F.pmod("second", F.lit(TURNS)) == turn).select("pair", "second", "n", F.col("spared").cast("float"))
+            gains = part.join(shares.hint("merge"), "second").select("pair", "n", (-saved).cast("float").alias("value"))
+            model = model.union(written(gains.mapInArrow(_packed_model(1), _PACKED), "language-model"))
+    return model, float(-np.log(unknown))
+
+
+def _hashed(grams: np.ndarray, kind: int) -> np.ndarray:
+    return mixed(grams.astype(np.uint64) + np.uint64(kind))
+
+
+def _by_shard(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the hashes by shard and value, their 32-bit forms in it, and where each shard begins and the last ends."""
     order = np.argsort(hashes, kind="stable")
     hashes = hashes[order]
     starts = np.searchsorted(hashes >> np.uint64(55), np.arange(SHARDS + 1, dtype=np.uint64))
     return order, (hashes >> np.uint64(23)).astype(np.uint32), starts
 
 
+def _steps(rising: np.ndarray) -> bytes:
+    """Steps between values are mostly small, and so compress well."""
+    return squeezed(np.diff(rising, prepend=rising.dtype.type(0)))
+
+
+def _values(steps: bytes, dtype: type) -> np.ndarray:
+    return np.cumsum(opened(steps, dtype), dtype=dtype)
+
+
 def _packed_model(kind: int):
     def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         gram, n, value = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        order, hashes, starts = _by_shard(gram, kind)
+        order, hashes, starts = _by_shard(_hashed(gram, kind))
         n, value = np.minimum(n[order], 2**31 - 1).astype(np.int32), value[order]
         return _rows(
             [
-                (2 * k + kind, -1, hashes[a:b].tobytes(), n[a:b].tobytes(), value[a:b].tobytes(), 0, None, None)
+                (2 * k + kind, -1, _steps(hashes[a:b]), squeezed(n[a:b]), squeezed(value[a:b]), 0, None, None)
                 for k, (a, b) in enumerate(zip(starts[:-1], starts[1:]))
                 if b > a
             ]
@@ -167,39 +222,48 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
-def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The grams of many texts by shard, each once, with how often it occurs and in which texts; and one row that lists the texts."""
+def _packed_texts(turn: int):
+    """The grams of many texts by shard, each once, with how often it occurs and in which texts; and one row that lists the texts.
+
+    Only every `TURNS`-th shard has its turn.
+    """
 
-    def packed() -> pa.RecordBatch:
+    def packed(pack: int, held: list[np.ndarray], ids: list, langs: list, empty: list[bool]) -> pa.RecordBatch:
         lengths = np.array([len(w) for w in held], np.int32)
-        # Negative shards hold no grams, and spread these rows over the tasks.
-        rows = [(-1 - pack % 997, pack, np.where(empty, 0, lengths).astype(np.int32).tobytes(), None, None, len(held), ids, langs)]
         place = np.repeat(np.arange(len(held), dtype=np.uint16), lengths)
-        for kind, grams in enumerate((np.concatenate(held), np.concatenate([pairs(w) for w in held]))):
-            order, hashes, starts = _by_shard(grams, kind)
-            places = place[order]
+        hashed = [_hashed(np.concatenate(held), 0), _hashed(np.concatenate([pairs(w) for w in held]), 1)]
+        # Texts with the same pairs have the same mark.
+        marks = np.add.reduceat(hashed[1], np.cumsum(lengths) - lengths)
+        listed = np.where(empty, 0, lengths).astype(np.int32).tobytes()
+        # Negative shards hold no grams, and spread these rows over the tasks.
+        rows = [(-1 - pack % 997, pack, listed, marks.tobytes(), None, len(held), ids, langs)]
+        for kind, hashes in enumerate(hashed):
+            due = (hashes >> np.uint64(55)) % np.uint64(TURNS) == turn
+            order, hashes, starts = _by_shard(hashes[due])
+            places = place[due][order]
             for k, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
                 if b > a:
                     first = np.flatnonzero(np.concatenate(([True], hashes[a + 1 : b] != hashes[a : b - 1])))
                     times = np.diff(np.append(first, b - a)).astype(np.int32)
-                    # Steps between places are mostly small, and so compress well.
-                    steps = np.diff(places[a:b], prepend=np.uint16(0))
-                    rows.append((2 * k + kind, pack, hashes[a:b][first].tobytes(), times.tobytes(), steps.tobytes(), len(held), None, None))
+                    rows.append((2 * k + kind, pack, _steps(hashes[a:b][first]), squeezed(times), _steps(places[a:b]), len(held), None, None))
         return _rows(rows)
 
-    pack, size, held, ids, langs, empty = TaskContext.get().partitionId() << 32, 0, [], [], [], []
-    for batch in batches:
-        for doc_id, lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
-            held.append(word_ids(text))
-            ids.append(doc_id)
-            langs.append(lang)
-            empty.append(not text)
-            size += len(held[-1])
-            if size >= _PACK_WORDS or len(held) == _PACK_TEXTS:
-                yield packed()
-                pack, size, held, ids, langs, empty = pack + 1, 0, [], [], [], []
-    if held:
-        yield packed()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack, size, held, ids, langs, empty = TaskContext.get().partitionId() << 32, 0, [], [], [], []
+        for batch in batches:
+            for doc_id, lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
+                held.append(word_ids(text))
+                ids.append(doc_id)
+                langs.append(lang)
+                empty.append(not text)
+                size += len(held[-1])
+                if size >= _PACK_WORDS or len(held) == _PACK_TEXTS:
+                    yield packed(pack, held, ids, langs, empty)
+                    pack, size, held, ids, langs, empty = pack + 1, 0, [], [], [], []
+        if held:
+            yield packed(pack, held, ids, langs, empty)
+
+    return run
 
 
 def _costs(model: tuple, grams: np.ndarray, times: np.ndarray, places: np.ndarray, size: int, unseen: float) -> np.ndarray:
@@ -222,7 +286,7 @@ def _summed(unknown: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, shard, parts, model = {}, None, [], None
         names = [column.split()[0] for column in _SUMS.split(", ")]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.binary()]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.binary(), pa.binary()]
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
@@ -231,65 +295,64 @@ def _summed(unknown: float):
             for row in batch.to_pylist():
                 unseen = 0.0 if row["shard"] % 2 else unknown
                 if row["shard"] < 0:
-                    yield rows([(row["pack"], row["ids"], row["langs"], row["grams"])])
+                    yield rows([(row["pack"], row["ids"], row["langs"], row["grams"], row["times"])])
                     continue
                 if row["shard"] != shard:
                     shard, model = row["shard"], None
                     parts = [(np.zeros(1, np.uint32), np.zeros(1, np.int32), np.full(1, unseen, np.float32))]
-                grams = np.frombuffer(row["grams"], np.uint32)
-                times = np.frombuffer(row["times"], np.int32)
+                grams, times = _values(row["grams"], np.uint32), opened(row["times"], np.int32)
                 if row["pack"] < 0:
-                    parts.append((grams, times, np.frombuffer(row["places"], np.float32)))
+                    parts.append((grams, times, opened(row["places"], np.float32)))
                     continue
                 if model is None:
                     model = [np.concatenate(column) for column in zip(*parts)]
                     order = np.argsort(model[0], kind="stable")
                     model = tuple(c[order] for c in model)
-                places = np.cumsum(np.frombuffer(row["places"], np.uint16), dtype=np.uint16)
+                places = _values(row["places"], np.uint16)
                 costs = _costs(model, grams, times, places, row["size"], unseen)
                 if row["pack"] in sums:
                     sums[row["pack"]] += costs
                 else:
                     sums[row["pack"]] = costs.astype(np.float32)
         for pack, costs in sums.items():
-            yield rows([(pack, None, None, costs.tobytes())])
+            yield rows([(pack, None, None, costs.tobytes(), None)])
 
     return run
 
 
-def _perplexities(found: pa.Table) -> pa.Table:
+def _costs_of_texts(found: pa.Table) -> pa.Table:
     rows = found.to_pylist()
-    texts_of = next(r for r in rows if r["ids"] is not None)
-    lengths = np.frombuffer(texts_of["costs"], np.int32)
-    costs = np.sum([np.frombuffer(r["costs"], np.float32).reshape(2, -1) for r in rows if r["ids"] is None], axis=0, dtype=np.float64)
-    each = np.exp(costs / np.maximum(lengths, 1))
-    empty = lengths == 0
-    return pa.table(
-        {
-            "doc_id": pa.array(texts_of["ids"], pa.int64()),
-            "lang": pa.array(texts_of["langs"], pa.string()),
-            "perplexity": pa.array(each[0], mask=empty),
-            "as_new": pa.array(each[1], mask=empty),
-        }
-    )
+    listed = next(r for r in rows if r["ids"] is not None)
+    costs = np.zeros((2, len(listed["ids"])))
+    for r in rows:
+        if r["ids"] is None:
+            costs += np.frombuffer(r["costs"], np.float32).reshape(2, -1)
+    lengths, marks = np.frombuffer(listed["costs"], np.int32), np.frombuffer(listed["marks"], np.int64)
+    columns = [pa.array(listed["ids"], pa.int64()), pa.array(listed["langs"], pa.string()), *map(pa.array, (lengths, marks, *costs))]
+    return pa.table(columns, names=[column.split()[0] for column in _COSTS.split(", ")])
 
 
-def perplexities(docs: DataFrame, model: tuple[DataFrame, DataFrame, float]) -> DataFrame:
+def perplexities(docs: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     """doc_id, lang, `perplexity` over the whole text, and `as_new`; both null for null and empty texts.
 
     `as_new` is the perplexity of a trusted text if what only this one holds were unseen.
     """
-    words, known_pairs, unknown = model
-    entries = words.mapInArrow(_packed_model(0), _PACKED).union(known_pairs.mapInArrow(_packed_model(1), _PACKED))
-    entries = written(entries, "language-model")
-    release(docs.sparkSession)
-    packed = docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(_packed_texts, _PACKED)
-    dealt = packed.union(entries).repartition("shard").sortWithinPartitions("shard", "pack")
-    return (
-        dealt.mapInArrow(_summed(unknown), _SUMS)
-        .groupBy("pack")
-        .applyInArrow(_perplexities, "doc_id bigint, lang string, perplexity double, as_new double")
+    entries, unknown = model
+    docs, turns = docs.select(F.col("doc_id").cast("long"), "lang", "text"), []
+    for turn in range(TURNS):
+        release(docs.sparkSession)
+        due = entries.where(F.pmod(F.shiftright("shard", 1), F.lit(TURNS)) == turn)
+        dealt = docs.mapInArrow(_packed_texts(turn), _PACKED).union(due).repartition("shard").sortWithinPartitions("shard", "pack")
+        costs = dealt.mapInArrow(_summed(unknown), _SUMS).groupBy("pack").applyInArrow(_costs_of_texts, _COSTS)
+        turns.append(written(costs, "text-costs"))
+    # Rows that share all of these cost the same, so the mean of each turn's rows is the cost of one.
+    copies = (F.count("*") / TURNS).cast("int")
+    together = reduce(DataFrame.union, turns).groupBy("doc_id", "lang", "length", "mark").agg(
+        copies.alias("copies"), *[(TURNS * F.avg(c)).alias(c) for c in ("cost", "cost_as_new")]
     )
+    each = together.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    perplexity = [F.when(F.col("length") > 0, F.exp(F.col(c) / F.col("length"))) for c in ("cost", "cost_as_new")]
+    return each.select("doc_id", "lang", perplexity[0].alias("perplexity"), perplexity[1].alias("as_new"))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -302,8 +365,11 @@ def classify(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    scored = written(perplexities(docs, train(trusted)), "perplexities")
+    moved = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_squeezed_texts, "doc_id long, text binary")
+    with temporary(moved.join(trusted_ids.hint("merge"), "doc_id", "left_semi").select("text"), "trusted-texts") as trusted:
+        release(docs.sparkSession)
+        model = train(trusted.mapInArrow(_opened_texts, "text string"))
+    scored = written(perplexities(docs, model), "perplexities")
     release(docs.sparkSession)
     quantiles = F.percentile_approx("as_new", [0.5, UPPER_QUANTILE], QUANTILE_ACCURACY)
     limit = quantiles[1] + SPREADS * (quantiles[1] - quantiles[0])

@@ -9,7 +9,9 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,6 +31,7 @@ from forecourt.llm import (
     vector_search,
     web_archive,
 )
+from forecourt.llm.tables import release, temporary
 from forecourt.plans.workspace import new_workspace
 
 WORDS = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "juniper", "kelp", "larch"]
@@ -332,6 +335,26 @@ def test_language_model_rejects_a_repeated_word(spark):
     assert {r["doc_id"] for r in got} == set(range(100, 112))
 
 
+def test_release_frees_the_disk_of_the_last_job(spark):
+    """Its shuffle files go without another job of the caller, and so do temporary tables after their block."""
+    blocks = [Path(p) for p in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in blocks for f in folder.rglob("shuffle_*.data") if f.stat().st_size > 50_000}
+
+    held = shuffled()
+    with temporary(spark.range(400_000).repartition(4), "release-test") as table:
+        [path] = {Path(f.removeprefix("file://")).parent for f in table.inputFiles()}
+        assert table.count() == 400_000
+    assert not path.exists()
+    with temporary(spark.range(400_000).repartition(4), "release-test"):
+        release(spark)
+        end = time.monotonic() + 10
+        while shuffled().keys() - held.keys() and time.monotonic() < end:
+            time.sleep(0.2)
+        assert not shuffled().keys() - held.keys()
+
+
 def test_corpus_pipeline_drops_texts_that_repeat_a_word(spark, tmp_path):
     """Its first stage alone, without the rules on repetition; rows that share a doc_id and rows without one stay."""
     pick = random.Random(3)
