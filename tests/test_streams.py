@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.flatten import entries_and_rejects, to_price_rows
 from forecourt.schemas import RAW_OBJECT_TYPE
 from forecourt.sources.fetch import RESPONSE_TYPE
+from forecourt.sources.raw_zone import scan_raw_json
 from forecourt.streaming import feeds, snapshots
 
 
@@ -49,3 +51,11 @@ def test_feeds_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, uneven_t
     feeds.stream_ingest_feeds(spark, f"{tmp_path}/log", stored, *[f"{tmp_path}/{x}" for x in ("landed", "rejects", "checkpoint")])
     assert feeds.read_landed_feeds(spark, f"{tmp_path}/landed").count() == 20
     assert parts[0] > 1
+
+
+@pytest.mark.parametrize("flattened", [lambda raw: to_price_rows(scan_raw_json(raw)), entries_and_rejects])
+def test_a_stamp_is_read_once_per_snapshot_and_not_per_station(spark, flattened):
+    plan = flattened(spark.createDataFrame([], RAW_OBJECT_TYPE).repartition(2))._jdf.queryExecution().analyzed().toString()
+    per_station, per_snapshot = plan.split("posexplode", 1)
+    assert "make_timestamp" not in per_station
+    assert "make_timestamp" in per_snapshot
